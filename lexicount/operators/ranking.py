@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from lexicount.session import cut_lineage
 
-FREQUENCY_ORDER = (F.desc("cnt"), F.asc("word"))
+def frequency_order() -> list[Column]:
+    """Count descending, then word ascending."""
+    return [F.desc("cnt"), F.asc("word")]
 
 
 def _order(order: Sequence[Column | str] | None) -> list[Column | str]:
-    return list(order) if order is not None else list(FREQUENCY_ORDER)
+    return list(order) if order is not None else frequency_order()
 
 
 def top_k(
