@@ -1,0 +1,90 @@
+"""Frequency sketches with bounded memory: Misra-Gries summaries.
+
+Each task keeps at most ``capacity`` counters per key group.  A batch of
+words is folded in by adding its counts and, when the summary grows past
+capacity, subtracting the (capacity + 1)-th largest count from every counter
+and dropping those that fall to zero.  A kept counter then undercounts its
+word by at most n / (capacity + 1), n being the occurrences the task saw for
+that group, and a word without a counter has at most that many.  Summing the
+task summaries gives, per group, counts that undercount by at most
+N / (capacity + 1), N the group's total.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _prune(counter: dict, capacity: int) -> None:
+    if len(counter) <= capacity:
+        return
+    cut = sorted(counter.values(), reverse=True)[capacity]
+    for w in [w for w, c in counter.items() if c <= cut]:
+        del counter[w]
+    for w in counter:
+        counter[w] -= cut
+
+
+def summarize(words: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
+    """Per task and key group: (keys..., word, c, n) with at most ``capacity`` words.
+
+    One extra row per group with a null word carries n, the group's number of
+    occurrences in that task.
+    """
+    keys = list(keys)
+    key_fields = [words.schema[k] for k in keys]
+    schema = T.StructType(
+        key_fields
+        + [
+            T.StructField("word", T.StringType()),
+            T.StructField("c", T.LongType()),
+        ]
+    )
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summaries: dict = {}
+        totals: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            group_cols = keys + ["word"]
+            sizes = pdf.groupby(group_cols, sort=False, dropna=False).size()
+            for idx, c in sizes.items():
+                gkey = idx[:-1] if keys else ()
+                word = idx[-1] if keys else idx
+                counter = summaries.setdefault(gkey, {})
+                counter[word] = counter.get(word, 0) + int(c)
+                totals[gkey] = totals.get(gkey, 0) + int(c)
+            for counter in summaries.values():
+                _prune(counter, capacity)
+        rows = []
+        for gkey, counter in summaries.items():
+            rows.extend([*gkey, w, c] for w, c in counter.items())
+            rows.append([*gkey, None, totals[gkey]])
+        if rows:
+            yield pd.DataFrame(rows, columns=keys + ["word", "c"])
+
+    return words.select(*keys, "word").mapInPandas(fold, schema)
+
+
+def heavy_hitters(words: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
+    """(keys..., word, low, n, err): merged summary counts with their error bound.
+
+    low lies in [f - err, f] for every word kept, err = n / (capacity + 1).
+    """
+    keys = list(keys)
+    s = summarize(words, keys, capacity).groupBy(*keys, "word").agg(F.sum("c").alias("c"))
+    totals = s.where(F.col("word").isNull()).select(*keys, F.col("c").alias("n"))
+    counted = s.where(F.col("word").isNotNull()).withColumnRenamed("c", "low")
+    if keys:
+        out = counted.join(totals, keys)
+    else:
+        out = counted.withColumn("_one", F.lit(1)).join(
+            F.broadcast(totals.withColumn("_one", F.lit(1))), "_one"
+        ).drop("_one")
+    return out.withColumn("err", F.floor(F.col("n") / (capacity + 1)).cast("long"))
