@@ -71,6 +71,10 @@ def _class_member(ch: str) -> str:
 
 
 def plan_patterns(patterns: Iterable[str]) -> list[str]:
+    return [regex for regex, _ in _planned(patterns)]
+
+
+def _planned(patterns: Iterable[str]) -> list[tuple[str, bool]]:
     """Turn an ordered pattern list into the regexes actually evaluated.
 
     Replacing single literal characters one after another with a space gives
@@ -79,21 +83,22 @@ def plan_patterns(patterns: Iterable[str]) -> list[str]:
     patterns becomes one character class; every other pattern keeps its place
     in the order, so overlapping patterns behave exactly as listed.
     """
-    out: list[str] = []
+    # Each entry: (regex, True if it matches exactly one character).
+    out: list[tuple[str, bool]] = []
     run: list[tuple[str, str]] = []  # (pattern, the character it matches)
 
     def flush() -> None:
         if len(run) == 1:
-            out.append(run[0][0])
+            out.append((run[0][0], True))
         elif run:
-            out.append("[" + "".join(_class_member(c) for _, c in run) + "]")
+            out.append(("[" + "".join(_class_member(c) for _, c in run) + "]", True))
         run.clear()
 
     for p in distinct_patterns(patterns):
         ch = _literal_char(p)
         if ch is None:
             flush()
-            out.append(p)
+            out.append((p, p == ASCII_PUNCTUATION_CLASS))
         else:
             run.append((p, ch))
     flush()
@@ -119,10 +124,24 @@ def split_tokens(text: Column | str) -> Column:
 
 
 def clean(text: Column | str, patterns: Iterable[str], case_sensitive: bool = True) -> Column:
-    """Optional case folding, then skip patterns, then digit runs."""
+    """Optional case folding, then skip patterns, then digit runs.
+
+    When the last pattern matches single characters, it and the digit step
+    become one regex replacing runs of either with a space.  The text differs
+    only in how many spaces stand between tokens, so the tokens are the same
+    and the text is scanned once less.  Use ``scrub`` and ``strip_digits``
+    where the cleaned text itself is the result.
+    """
     col = _col(text)
     if not case_sensitive:
         col = fold_case(col)
+    planned = _planned(patterns)
+    if planned and planned[-1][1]:
+        for regex, _ in planned[:-1]:
+            col = F.regexp_replace(col, regex, " ")
+        last = planned[-1][0]
+        inner = last[1:-1] if last.startswith("[") else last
+        return F.regexp_replace(col, "[" + inner + "0-9]+", " ")
     return strip_digits(scrub(col, patterns))
 
 

@@ -38,29 +38,30 @@ def _top_per(df: DataFrame, key: str, spark: SparkSession, k: int) -> DataFrame:
 
 def top_words_per_source(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """Top k kept words per source of the documents table (source as the document)."""
-    out = _top_per(read_documents(spark, root), "source", spark, k)
+    out = _top_per(read_documents(spark, root, "source", "text"), "source", spark, k)
     return out.withColumnRenamed("source", "doc")
 
 
 def top_words_per_language(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """Top k kept words per language of the documents table."""
-    return _top_per(read_documents(spark, root), "lang", spark, k)
+    return _top_per(read_documents(spark, root, "lang", "text"), "lang", spark, k)
 
 
 def top_words_per_conversation_role(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """Top k kept words per speaker role of the conversations table."""
-    return _top_per(read_conversations(spark, root), "role", spark, k)
+    return _top_per(read_conversations(spark, root, "role", "text"), "role", spark, k)
 
 
 def top_words_corpus_documents(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """Top k kept words over all texts of the documents table."""
-    words = kept_words(read_documents(spark, root), [], shared_cleaning(spark), text="text")
+    texts = read_documents(spark, root, "text")
+    words = kept_words(texts, [], shared_cleaning(spark), text="text")
     return top_k(count_words(words), [], k).select("rank", "word", "cnt")
 
 
 def kept_tokens_per_source(spark: SparkSession, root: str) -> DataFrame:
     """Per source: its number of documents and of kept word occurrences."""
-    docs = read_documents(spark, root).where(F.col("source").isNotNull())
+    docs = read_documents(spark, root, "source", "text").where(F.col("source").isNotNull())
     sizes = docs.groupBy("source").agg(F.count(F.lit(1)).alias("documents"))
     kept = count_tokens(kept_words(docs, ["source"], shared_cleaning(spark), text="text"), ["source"])
     return sizes.join(kept, "source", "left").select(

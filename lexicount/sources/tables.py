@@ -73,6 +73,19 @@ def read_table(spark: SparkSession, root: str, table: str, schema: T.StructType)
     return spark.read.schema(schema).parquet(table_path(root, table))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than cores over all cores.
+
+    Tokenizing is CPU-bound, so a table stored as a few large row groups
+    would otherwise be cleaned by a few tasks.  Large inputs already have
+    many splits and are left alone, so their raw text is never shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "text_lines", TEXT_LINES_SCHEMA)
 
@@ -114,9 +127,11 @@ def read_tally_records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "tally_records", TALLY_RECORDS_SCHEMA)
 
 
-def read_documents(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "documents", DOCUMENTS_SCHEMA)
+def read_documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    df = read_table(spark, root, "documents", DOCUMENTS_SCHEMA)
+    return spread(df.select(*columns)) if columns else df
 
 
-def read_conversations(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "conversations", CONVERSATIONS_SCHEMA)
+def read_conversations(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    df = read_table(spark, root, "conversations", CONVERSATIONS_SCHEMA)
+    return spread(df.select(*columns)) if columns else df
