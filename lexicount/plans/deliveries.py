@@ -74,15 +74,3 @@ def ingest_text_lines(spark: SparkSession, root: str) -> DataFrame:
         ingest_lines(spark, rows, f"{base}/clean", f"{base}/quarantine")
     return spark.read.parquet(f"{base}/clean").select(*CLEAN_COLUMNS)
 
-
-def late_lines(rows: DataFrame, bound_seconds: int = 2 * 3600) -> DataFrame:
-    """Lines written more than ``bound_seconds`` before they arrived."""
-    delay = F.unix_micros("arrived_at") - F.unix_micros("written_at")
-    late = rows.where(F.col("written_at").isNotNull() & (delay > bound_seconds * 1_000_000))
-    return late.select(
-        "line_id",
-        doc_name("file_path").alias("doc"),
-        "written_at",
-        "arrived_at",
-        F.floor(delay / 1_000_000).cast("long").alias("delay_seconds"),
-    )
