@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,15 @@ def count_tokens(words: DataFrame, keys: Sequence[str] = (), name: str = "kept_t
 def sum_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Re-aggregate a count table to coarser keys."""
     return counts.groupBy(*keys).agg(F.sum("cnt").cast("long").alias("cnt"))
+
+
+def observe_kept_tokens(words: DataFrame, name: str = "kept_tokens") -> tuple[DataFrame, Observation]:
+    """Attach the kept-token counter to a plan as a metric.
+
+    The count is gathered while the plan runs (for example while its counts
+    are written), so it needs no second pass.  Observe the word occurrences,
+    below the aggregation: directly below a global sort the metric can be
+    counted twice.
+    """
+    obs = Observation(name)
+    return words.observe(obs, F.count(F.lit(1)).alias(name)), obs

@@ -165,3 +165,29 @@ SELECT names.doc, coalesce(cat.n, 0)::BIGINT AS catalog_entries, cat.first_ordin
        coalesce(lc.n, 0)::BIGINT AS line_count, coalesce(kc.n, 0)::BIGINT AS kept_tokens
 FROM names LEFT JOIN cat USING (doc) LEFT JOIN lc USING (doc) LEFT JOIN kc USING (doc)
 """
+
+# Unicode White_Space characters, as ranges of code points.
+UNICODE_WHITE_SPACE = (
+    r"\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+)
+
+DOCUMENT_PROFILE_SQL = kept_words_cte() + f""",
+ls AS (SELECT doc, count(DISTINCT file_path) AS files, count(*) AS lines,
+              count(*) FILTER (WHERE line IS NULL) AS null_lines,
+              count(*) FILTER (WHERE regexp_full_match(line, '[{UNICODE_WHITE_SPACE}]*')) AS blank_lines,
+              coalesce(sum(length(line)), 0) AS chars
+       FROM lines GROUP BY doc),
+ks AS (SELECT doc, sum(cnt) AS kept_tokens, count(*) AS distinct_words FROM counts GROUP BY doc)
+SELECT ls.doc, files::BIGINT AS files, lines::BIGINT AS lines, null_lines::BIGINT AS null_lines,
+       blank_lines::BIGINT AS blank_lines, chars::BIGINT AS chars,
+       coalesce(kept_tokens, 0)::BIGINT AS kept_tokens,
+       coalesce(distinct_words, 0)::BIGINT AS distinct_words
+FROM ls LEFT JOIN ks USING (doc)
+"""
+
+BUILD_INVERTED_INDEX_SQL = kept_words_cte() + """
+SELECT word, count(*)::BIGINT AS docs, sum(cnt)::BIGINT AS total,
+       list(struct_pack(doc := doc, cnt := cnt) ORDER BY cnt DESC, doc) AS postings
+FROM counts GROUP BY word
+"""

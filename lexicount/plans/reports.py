@@ -4,19 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexicount.plans.common import counts
-from lexicount.plans.rankings import top_words_corpus, top_words_per_document
+from lexicount.operators.frequency import count_words, observe_kept_tokens
+from lexicount.plans.common import words
+from lexicount.plans.rankings import build_inverted_index, top_words_corpus, top_words_per_document
 from lexicount.session import fresh_folder
 from lexicount.sinks import text
+from lexicount.sinks.tables import store
+
+
+def store_frequency_table(spark: SparkSession, root: str, path: str) -> int:
+    """Write the per-document frequency table as text; returns the kept-token counter."""
+    observed, obs = observe_kept_tokens(words(spark, root))
+    text.write_counts(count_words(observed, ["doc"]), path)
+    return obs.get["kept_tokens"]
 
 
 def build_frequency_table(spark: SparkSession, root: str) -> DataFrame:
     """Store the complete per-document frequency table as text and read it back."""
     path = fresh_folder(spark, "frequency_table")
-    text.write_counts(counts(spark, root), path)
+    store_frequency_table(spark, root, path)
     return text.read_counts(spark, path)
 
 
+def stored_top_words_per_document(spark: SparkSession, root: str) -> DataFrame:
+    """Write the per-document ranked table to the shared folder and read it back."""
+    return store(top_words_per_document(spark, root), "top_words_per_document")
+
+
+def stored_top_words_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Write the corpus ranked table to the shared folder and read it back."""
+    return store(top_words_corpus(spark, root), "top_words_corpus")
+
+
+def stored_inverted_index(spark: SparkSession, root: str) -> DataFrame:
+    """Write the word-to-documents index to the shared folder and read it back."""
+    return store(build_inverted_index(spark, root), "inverted_index")
+
+
 def write_document_reports(spark: SparkSession, root: str) -> DataFrame:
     """Write one top-100 report file per document; return the report lines."""
     report = text.document_report(top_words_per_document(spark, root))

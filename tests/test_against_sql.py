@@ -43,6 +43,11 @@ JOBS = [
     (rankings.word_length_distribution, rankings_sql.WORD_LENGTH_DISTRIBUTION_SQL),
     (rankings.word_first_occurrence, rankings_sql.WORD_FIRST_OCCURRENCE_SQL),
     (rankings.catalog_reconciliation, rankings_sql.CATALOG_RECONCILIATION_SQL),
+    (rankings.document_profile, rankings_sql.DOCUMENT_PROFILE_SQL),
+    (rankings.build_inverted_index, rankings_sql.BUILD_INVERTED_INDEX_SQL),
+    (reports.stored_top_words_per_document, rankings_sql.TOP_WORDS_PER_DOCUMENT_SQL),
+    (reports.stored_top_words_corpus, rankings_sql.TOP_WORDS_CORPUS_SQL),
+    (reports.stored_inverted_index, rankings_sql.BUILD_INVERTED_INDEX_SQL),
     (stages.fold_case_lines, stages_sql.FOLD_CASE_LINES_SQL),
     (stages.scrub_pattern_lines, stages_sql.SCRUB_PATTERN_LINES_SQL),
     (stages.strip_digit_lines, stages_sql.STRIP_DIGIT_LINES_SQL),
@@ -83,6 +88,7 @@ JOBS = [
 ODD_JOBS = {
     rankings.top_words_per_document, rankings.top_words_corpus, rankings.frequency_table,
     rankings.attach_catalog, rankings.catalog_reconciliation, stages.token_filter_summary,
+    rankings.document_profile,
     deliveries.duplicate_delivery_report, deliveries.ingest_text_lines,
     tallies.merge_tally_runs, tallies.quarantine_tally_records, tallies.upsert_tally_snapshots,
     tallies.tally_run_summary, shared_tables.top_words_per_source, shared_tables.split_document_lines,
