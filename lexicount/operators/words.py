@@ -50,9 +50,14 @@ def strip_digit_runs(lines: DataFrame, text: str = "line") -> DataFrame:
 def tokenize(
     lines: DataFrame, keys: Sequence[str], text: str = "line", with_pos: bool = False
 ) -> DataFrame:
-    """One row per token of already-cleaned text; ``pos`` counts from 1."""
+    """One row per token of already-cleaned text; ``pos`` counts from 1.
+
+    Null text gives no rows (exploding a null array yields nothing), so no
+    filter is needed; one on the cleaned column would be pushed below the
+    projection and evaluate every regex twice.
+    """
     toks = F.posexplode(split_tokens(text)) if with_pos else F.explode(split_tokens(text))
-    out = lines.where(F.col(text).isNotNull()).select(*keys, toks)
+    out = lines.select(*keys, toks)
     if with_pos:
         return out.select(*keys, (F.col("pos") + 1).alias("pos"), F.col("col").alias("token"))
     return out.withColumnRenamed("col", "token")
