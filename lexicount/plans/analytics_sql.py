@@ -32,7 +32,7 @@ ZIPF_EXPONENT_PER_DOCUMENT_SQL = kept_words_cte(
 
 TFIDF_KEYWORDS_PER_DOCUMENT_SQL = kept_words_cte(
     extra=", dfs AS (SELECT word, count(*) AS df FROM counts GROUP BY word), "
-    "d AS (SELECT count(DISTINCT doc) AS n FROM counts), "
+    "d AS (SELECT count(*) AS n FROM (SELECT doc FROM counts GROUP BY doc)), "
     "scored AS (SELECT c.doc, c.word, c.cnt, c.cnt * ln(d.n / dfs.df) AS score "
     "FROM counts c JOIN dfs USING (word), d)"
 ) + (

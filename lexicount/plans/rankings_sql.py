@@ -132,7 +132,7 @@ TOP_WORD_SHARES_PER_DOCUMENT_SQL = kept_words_cte(
 
 CANDIDATE_STOP_WORDS_SQL = kept_words_cte(
     extra=", ranked AS (" + _ranked("counts", "doc", 50) + "), "
-    "d AS (SELECT count(DISTINCT doc) AS n FROM counts)"
+    "d AS (SELECT count(*) AS n FROM (SELECT doc FROM counts GROUP BY doc))"
 ) + (
     "SELECT word, count(*)::BIGINT AS top_docs, count(*) / any_value(d.n) AS share "
     "FROM ranked, d GROUP BY word HAVING count(*) * 2 >= any_value(d.n)"
@@ -150,9 +150,12 @@ WORD_LENGTH_DISTRIBUTION_SQL = kept_words_cte(
     "count(*)::BIGINT AS distinct_words FROM corpus GROUP BY 1"
 )
 
-WORD_FIRST_OCCURRENCE_SQL = kept_words_cte() + (
+WORD_FIRST_OCCURRENCE_SQL = kept_words_cte(
+    extra=", per_line AS (SELECT doc, word, line_id, min(line_no) AS line_no, count(*) AS n "
+    "FROM kept GROUP BY doc, word, line_id)"
+) + (
     "SELECT doc, word, min(line_no)::BIGINT AS first_line_no, "
-    "count(DISTINCT line_id)::BIGINT AS lines, count(*)::BIGINT AS cnt FROM kept GROUP BY doc, word"
+    "count(*)::BIGINT AS lines, sum(n)::BIGINT AS cnt FROM per_line GROUP BY doc, word"
 )
 
 CATALOG_RECONCILIATION_SQL = kept_words_cte() + """,
@@ -173,11 +176,12 @@ UNICODE_WHITE_SPACE = (
 )
 
 DOCUMENT_PROFILE_SQL = kept_words_cte() + f""",
-ls AS (SELECT doc, count(DISTINCT file_path) AS files, count(*) AS lines,
+fs AS (SELECT doc, count(*) AS files FROM (SELECT doc, file_path FROM lines GROUP BY 1, 2) GROUP BY doc),
+ls AS (SELECT doc, any_value(fs.files) AS files, count(*) AS lines,
               count(*) FILTER (WHERE line IS NULL) AS null_lines,
               count(*) FILTER (WHERE regexp_full_match(line, '[{UNICODE_WHITE_SPACE}]*')) AS blank_lines,
               coalesce(sum(length(line)), 0) AS chars
-       FROM lines GROUP BY doc),
+       FROM lines JOIN fs USING (doc) GROUP BY doc),
 ks AS (SELECT doc, sum(cnt) AS kept_tokens, count(*) AS distinct_words FROM counts GROUP BY doc)
 SELECT ls.doc, files::BIGINT AS files, lines::BIGINT AS lines, null_lines::BIGINT AS null_lines,
        blank_lines::BIGINT AS blank_lines, chars::BIGINT AS chars,
