@@ -43,6 +43,21 @@ class BatchLog:
                 chosen.append(done[0])
         return chosen
 
+    def snapshot_before(
+        self, spark: SparkSession, schema: T.StructType, batch_id: int | None = None
+    ) -> DataFrame:
+        """The rows of the last complete batch before ``batch_id`` (all batches if None).
+
+        For tables rewritten whole by every batch: a replayed batch reads the
+        snapshot its first attempt read, so replays give the same result.
+        """
+        paths = self._complete_attempts(spark)
+        if batch_id is not None:
+            paths = [p for p in paths if _batch_of(p) < batch_id]
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(paths[-1])
+
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """All batches' rows with a ``batch_id`` column."""
         paths = self._complete_attempts(spark)
@@ -67,3 +82,7 @@ class BatchLog:
         values = [f.name for f in schema.fields if f.name not in keys]
         df = self.read(spark, schema)
         return df.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
+
+
+def _batch_of(path: str) -> int:
+    return int(path.rsplit("batch=", 1)[1].split("/", 1)[0])

@@ -80,9 +80,72 @@ def document_counts(spark: SparkSession, target: StreamTarget) -> DataFrame:
     return BatchLog(target.output).latest(spark, DOC_COUNTS_SCHEMA, ["doc", "word"])
 
 
-def top_words_per_document(spark: SparkSession, target: StreamTarget, k: int = 100) -> DataFrame:
-    """The ranked table over the current stored counts."""
-    return top_k(document_counts(spark, target), ["doc"], k).select("doc", "rank", "word", "cnt")
+RANKED_SCHEMA = T.StructType(
+    [T.StructField("doc", T.StringType()), T.StructField("rank", T.LongType()),
+     T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())]
+)
+CORPUS_RANKED_SCHEMA = T.StructType(
+    [T.StructField("rank", T.LongType()), T.StructField("word", T.StringType()),
+     T.StructField("cnt", T.LongType())]
+)
+
+
+def refresh_top_k(previous: DataFrame, updates: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """The new top k per key, from the previous top k and this batch's updated counts.
+
+    Counts in the stream only grow.  A word outside a key's previous top k
+    that was not updated still has k words ahead of it, whose counts can only
+    have grown, so it cannot enter.  The new top k is therefore the top k of
+    the previous rows and the updated words, with updated counts replacing
+    old ones; keys without updates keep their rows as they are.
+    """
+    cols = [*keys, "word", "cnt"]
+    prev = previous.select(*cols)
+    upd = updates.select(*cols)
+    if keys:
+        touched = upd.select(*keys).distinct()
+        untouched = previous.join(touched, keys, "left_anti")
+        prev = prev.join(touched, keys, "left_semi")
+    candidates = prev.join(upd, [*keys, "word"], "left_anti").unionByName(upd)
+    refreshed = top_k(candidates, keys, k).select(*keys, "rank", "word", "cnt")
+    return refreshed.unionByName(untouched.select(*keys, "rank", "word", "cnt")) if keys else refreshed
+
+
+def _start_ranked(
+    agg: DataFrame, keys: list[str], k: int, schema: T.StructType, target: StreamTarget
+) -> StreamingQuery:
+    log = BatchLog(target.output)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = log.snapshot_before(spark, schema, batch_id)
+        log.write(refresh_top_k(previous, batch, keys, k), batch_id)
+
+    return (
+        agg.writeStream.outputMode("update")
+        .foreachBatch(update)
+        .option("checkpointLocation", target.checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def start_top_words_per_document(
+    lines: DataFrame, how: Cleaning, target: StreamTarget, k: int = 100
+) -> StreamingQuery:
+    """Keep the stored per-document ranked table current as lines arrive.
+
+    The state holds every (doc, word) count; each micro-batch rewrites the
+    ranked table from the previous one and the batch's updated counts.
+    """
+    words = kept_words(distinct_line_stream(lines), ["doc"], how)
+    agg = words.groupBy("doc", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    return _start_ranked(agg, ["doc"], k, RANKED_SCHEMA, target)
+
+
+def top_words_per_document(spark: SparkSession, target: StreamTarget) -> DataFrame:
+    """The stored per-document ranked table."""
+    return BatchLog(target.output).snapshot_before(spark, RANKED_SCHEMA)
 
 
 def start_corpus_counts(lines: DataFrame, how: Cleaning, target: StreamTarget) -> StreamingQuery:
@@ -92,9 +155,18 @@ def start_corpus_counts(lines: DataFrame, how: Cleaning, target: StreamTarget) -
     return _start_log(agg, target)
 
 
-def corpus_top_words(spark: SparkSession, target: StreamTarget, k: int = 100) -> DataFrame:
-    counts = BatchLog(target.output).latest(spark, WORD_COUNTS_SCHEMA, ["word"])
-    return top_k(counts, [], k).select("rank", "word", "cnt")
+def start_corpus_top_words(
+    lines: DataFrame, how: Cleaning, target: StreamTarget, k: int = 100
+) -> StreamingQuery:
+    """Keep the stored corpus top k current as lines arrive."""
+    words = kept_words(distinct_line_stream(lines), [], how)
+    agg = words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    return _start_ranked(agg, [], k, CORPUS_RANKED_SCHEMA, target)
+
+
+def corpus_top_words(spark: SparkSession, target: StreamTarget) -> DataFrame:
+    """The stored corpus ranked table."""
+    return BatchLog(target.output).snapshot_before(spark, CORPUS_RANKED_SCHEMA)
 
 
 # -- kept tokens per hour of arrival -----------------------------------------

@@ -83,3 +83,25 @@ def test_replayed_batch_is_read_once(spark, scratch):
     assert log.read(spark, schema).count() == 2
     assert log.latest(spark, schema, ["word"]).collect()[0].cnt == 5
     assert log.summed(spark, schema, ["word"]).collect()[0].cnt == 7
+
+
+def test_incremental_top_k_equals_full_ranking(spark):
+    import random
+
+    from lexicount.operators.ranking import top_k
+    from lexicount.streaming.jobs import RANKED_SCHEMA, refresh_top_k
+
+    rng = random.Random(11)
+    totals = {}
+    ranked = spark.createDataFrame([], RANKED_SCHEMA)
+    for _ in range(6):
+        updates = {}
+        for _ in range(40):
+            key = (rng.choice("abc"), f"w{rng.randrange(15)}")
+            totals[key] = totals.get(key, 0) + rng.randrange(1, 3)
+            updates[key] = totals[key]
+        batch = spark.createDataFrame([(d, w, c) for (d, w), c in updates.items()], "doc string, word string, cnt long")
+        ranked = spark.createDataFrame(refresh_top_k(ranked, batch, ["doc"], 4).collect(), RANKED_SCHEMA)
+    full = spark.createDataFrame([(d, w, c) for (d, w), c in totals.items()], "doc string, word string, cnt long")
+    expected = top_k(full, ["doc"], 4).select("doc", "rank", "word", "cnt")
+    assert sorted(ranked.collect()) == sorted(expected.collect())
