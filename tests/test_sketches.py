@@ -72,3 +72,26 @@ def test_approx_distinct_within_bounds(spark, data_dir):
         | ((F.col("distinct_words") <= 100) & (F.col("approx_distinct_words") != F.col("distinct_words")))
     )
     assert off.count() == 0
+
+
+def test_per_document_summaries_bound_every_count(spark):
+    rng = random.Random(11)
+    # Made-up occurrences: one document holds a third of all rows; words follow a long tail.
+    rows = [("hot", f"w{int(rng.paretovariate(1.2)) % 3000}") for _ in range(30000)]
+    for d in range(40):
+        rows += [(f"d{d}", f"w{int(rng.paretovariate(1.2)) % 400}") for _ in range(1500)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "doc string, word string").repartition(5)
+    capacity = 99
+    exact, totals = {}, {}
+    for d, w in rows:
+        exact[(d, w)] = exact.get((d, w), 0) + 1
+        totals[d] = totals.get(d, 0) + 1
+    got = heavy_hitters(df, ["doc"], capacity).collect()
+    assert {r.doc for r in got} == set(totals)
+    for r in got:
+        assert r.n == totals[r.doc]
+        assert r.err == r.n // (capacity + 1)
+        assert exact[(r.doc, r.word)] - r.err <= r.low <= exact[(r.doc, r.word)]
+    kept = {(r.doc, r.word) for r in got}
+    assert all(k in kept for k, f in exact.items() if f > totals[k[0]] / (capacity + 1))
