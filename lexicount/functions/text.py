@@ -123,26 +123,125 @@ def split_tokens(text: Column | str) -> Column:
     return F.filter(F.split(_col(text), TOKEN_DELIMITERS), lambda t: t != "")
 
 
+# The characters \p{Punct} matches in Java: the 32 ASCII punctuation characters.
+ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+
+DIGITS = "0123456789"
+
+
+def _literal_string(pattern: str) -> bool:
+    """True if a pattern of two or more characters matches only itself."""
+    return len(pattern) >= 2 and not any(c in _REGEX_META or c.isspace() for c in pattern)
+
+
+def _overlap(a: str, b: str) -> bool:
+    """True if occurrences of a and b can overlap in some text."""
+    if a in b or b in a:
+        return True
+    return any(a.endswith(b[:i]) or b.endswith(a[:i]) for i in range(1, min(len(a), len(b))))
+
+
+def _char_class(chars: set[str], runs: bool) -> str:
+    body = "[" + "".join(_class_member(c) for c in sorted(chars)) + "]"
+    return body + "+" if runs else body
+
+
+def token_plan(patterns: Iterable[str]) -> list[str]:
+    """The regexes that give the same tokens as the patterns and then the digit step.
+
+    Each pattern and the digit step replace matches with a space, and tokens
+    only see where the spaces are, not how many there are.  Three rewrites
+    keep the tokens the same:
+
+    - A literal (a pattern matching only itself) is dropped when a later
+      one-character pattern replaces all of its characters and nothing in
+      between could see the difference; no general regex may follow it, as
+      one might match the runs of spaces it would leave.
+    - A one-character pattern moves past a literal that contains none of its
+      characters: neither can create or destroy a match of the other.  So
+      such patterns gather at the end, with the digit step, in one class.
+    - Neighbouring literals whose occurrences can never overlap become one
+      alternation.
+
+    General regexes keep their place; nothing moves past them.
+    """
+    steps: list[tuple[str, object]] = []
+    for regex, single in _planned(patterns):
+        if single:
+            if regex == ASCII_PUNCTUATION_CLASS:
+                chars = set(ASCII_PUNCTUATION)
+            elif regex.startswith("["):
+                chars = set(_class_chars(regex))
+            else:
+                chars = {_literal_char(regex)}
+            steps.append(("chars", chars))
+        elif _literal_string(regex):
+            steps.append(("literal", regex))
+        else:
+            steps.append(("regex", regex))
+    steps.append(("chars", set(DIGITS)))
+
+    def redundant(i: int) -> bool:
+        letters = set(steps[i][1])
+        if any(kind == "regex" for kind, _ in steps[i + 1:]):
+            return False
+        for kind, value in steps[i + 1:]:
+            if kind == "chars" and letters <= value:
+                return True
+            if kind == "literal" and letters & set(value):
+                return False
+        return False
+
+    kept = [s for i, s in enumerate(steps) if not (s[0] == "literal" and redundant(i))]
+
+    out: list[list[str] | str] = []
+    pending: set[str] = set()
+    for kind, value in kept:
+        if kind == "chars":
+            pending |= value
+            continue
+        if kind == "literal" and not (pending & set(value)):
+            last = out[-1] if out else None
+            if isinstance(last, list) and not any(_overlap(value, other) for other in last):
+                last.append(value)
+            else:
+                out.append([value])
+            continue
+        if pending:
+            # One space per character, as the patterns give: a later regex
+            # may match runs of spaces.
+            out.append(_char_class(pending, runs=False))
+            pending = set()
+        out.append([value] if kind == "literal" else value)
+    out.append(_char_class(pending, runs=True))
+    return ["|".join(step) if isinstance(step, list) else step for step in out]
+
+
+def _class_chars(regex: str) -> list[str]:
+    """The characters of a class built by ``_planned`` from one-character patterns."""
+    body, chars, i = regex[1:-1], [], 0
+    while i < len(body):
+        if body[i] == "\\":
+            i += 1
+        chars.append(body[i])
+        i += 1
+    return chars
+
+
 def clean(text: Column | str, patterns: Iterable[str], case_sensitive: bool = True) -> Column:
-    """Optional case folding, then skip patterns, then digit runs.
+    """Optional case folding, then skip patterns, then digit runs, for tokenizing.
 
-    When the last pattern matches single characters, it and the digit step
-    become one regex replacing runs of either with a space.  The text differs
-    only in how many spaces stand between tokens, so the tokens are the same
-    and the text is scanned once less.  Use ``scrub`` and ``strip_digits``
-    where the cleaned text itself is the result.
+    Runs the regexes of ``token_plan``: the tokens are the same as with each
+    pattern and the digit step applied one by one, with fewer passes over the
+    text.  Use ``scrub`` and ``strip_digits`` where the cleaned text itself is
+    the result.
     """
     col = _col(text)
     if not case_sensitive:
         col = fold_case(col)
-    planned = _planned(patterns)
-    if planned and planned[-1][1]:
-        for regex, _ in planned[:-1]:
-            col = F.regexp_replace(col, regex, " ")
-        last = planned[-1][0]
-        inner = last[1:-1] if last.startswith("[") else last
-        return F.regexp_replace(col, "[" + inner + "0-9]+", " ")
-    return strip_digits(scrub(col, patterns))
+    for regex in token_plan(patterns):
+        col = F.regexp_replace(col, regex, " ")
+    return col
 
 
 def _col(c: Column | str) -> Column:

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import counts_of
-from lexicount.functions.text import distinct_patterns, plan_patterns, scrub
+from lexicount.functions.text import clean, distinct_patterns, plan_patterns, scrub, split_tokens, token_plan
 
 CASES = [
     (["River RIVER river"], {}, {"river": 3}),
@@ -62,3 +62,36 @@ def test_merged_patterns_equal_one_by_one(spark, texts, patterns):
         one_by_one = F.regexp_replace(one_by_one, p, " ")
     rows = df.select(scrub("line", patterns).alias("a"), one_by_one.alias("b")).collect()
     assert all(r["a"] == r["b"] for r in rows)
+
+
+TOKEN_ALPHABET = st.sampled_from(list("abcT.,;-'’ \t\\[]^AC1x9S"))
+TOKEN_PATTERNS = st.lists(
+    st.sampled_from([
+        r"\.", ",", ";", "-", "--", "'", "’", "ACT", "CT", "TA", "SCENE", r"\\", r"\[", "a", "x",
+        r"\p{Punct}", "a-b", "ab", "bc", "^tag", "a b", " {2}", "a.c", r"\s+", "[ab]", r"T\b", "9",
+    ]),
+    max_size=8,
+)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.text(TOKEN_ALPHABET, max_size=24), min_size=1, max_size=5), TOKEN_PATTERNS)
+def test_token_plan_gives_the_tokens_of_one_by_one(spark, texts, patterns):
+    df = spark.createDataFrame([(t,) for t in texts], "line string")
+    one_by_one = F.col("line")
+    for p in distinct_patterns(patterns):
+        one_by_one = F.regexp_replace(one_by_one, p, " ")
+    one_by_one = F.regexp_replace(one_by_one, "[0-9]+", " ")
+    rows = df.select(
+        split_tokens(clean("line", patterns)).alias("a"), split_tokens(one_by_one).alias("b")
+    ).collect()
+    assert all(r["a"] == r["b"] for r in rows), (patterns, token_plan(patterns))
+
+
+def test_token_plan_on_the_usual_punctuation_list():
+    patterns = [r"\.", ",", "--", "-", "'", "ACT", "SCENE"]
+    assert token_plan(patterns) == ["ACT|SCENE", r"[\'\,\-\.0123456789]+"]
+
+
+def test_token_plan_keeps_regexes_in_place():
+    assert token_plan(["-", "a b", "x"]) == [r"[\-]", "a b", "[0123456789x]+"]
