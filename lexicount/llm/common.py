@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lexicount.session import fresh_folder
 from lexicount.sources.tables import read_documents
 
-__all__ = ["bounded_sample", "fold", "read_documents", "read_labels", "text_function"]
+__all__ = ["bounded_sample", "fold", "read_documents", "read_labels", "stored", "text_function"]
 
 LABELS_SCHEMA = T.StructType(
     [T.StructField("doc_id", T.LongType()), T.StructField("quality", T.IntegerType()), T.StructField("toxic", T.IntegerType())]
@@ -22,6 +23,13 @@ def read_labels(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LABELS_SCHEMA).parquet(f"{root.rstrip('/')}/labels.parquet")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new shared folder and read back, so that later steps don't repeat its work."""
+    path = fresh_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fold(doc_id: str | Column, folds: int) -> Column:
     """A document's fold: the CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % folds

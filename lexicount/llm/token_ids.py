@@ -1,64 +1,97 @@
-"""Token ids of whole texts, remembering the ids of pieces seen before.
+"""Token ids of whole texts, remembering the ids of words seen before.
 
 A byte-pair tokenizer first splits a text into words and then works on each
-word alone, so a text's ids are those of its pieces, one after another. Pieces
-repeat all the time; looking one up is many times faster than encoding it.
+word alone, so a text's ids are those of its words, one after another. Words
+repeat all the time; looking one up is many times faster than encoding it, and
+new words are encoded many at once.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# The Unicode white space characters, as tokenizers understand \s.
-_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-# A word with the one space before it, or white space that no word takes along.
-SPACED_PIECES = re.compile(f"[{_SPACE}]+(?![^{_SPACE}])| ?[^{_SPACE}]+|[{_SPACE}]").findall
-# For tokenizers that drop white space.
-WORDS = re.compile(f"[^{_SPACE}]+").findall
-ENDINGS = ".,;:!?)"
-REMEMBERED = 400_000
+REMEMBERED = 800_000
+CHARACTERS_AT_ONCE = 1 << 20
+# White space other than the blank and the line feed, and signs that only Python splits at.
+_ODD_SPACE = re.compile("[\\t\\x0b-\\r\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]")
 
 
-class PieceIds(dict):
-    """Piece -> its ids as little-endian unsigned 32-bit integers.
+class TextEncoder:
+    """Texts to ids as little-endian unsigned 32-bit integers, as ``encode`` of the tokenizer in ``path`` gives them.
 
-    Holds at most twice ``REMEMBERED`` pieces: when that many are new, the ones
-    not used since the last such moment are forgotten.
+    No special tokens are added, and their names in a text are ordinary text.
+    ``keeps_space`` tells byte-level tokenizers, whose words include the blank
+    before them, from tokenizers that drop white space. A text with unusual
+    white space is encoded as a whole.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer, self.earlier = tokenizer, {}
+    def __init__(self, path: str, keeps_space: bool):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.keeps_space = keeps_space
+        self.mark = "\n" if keeps_space else "\x01"  # in no word, and always a token of its own
+        self.between = self._encode(self.mark)
+        self.known: dict[str, bytes] = {}
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.earlier.get(piece)
-        if ids is None:
-            stem = piece.rstrip(ENDINGS)
-            if stem != piece and stem[-1:].isalpha():  # a word and the signs after it are encoded apart
-                ids = self[stem] + self[piece[len(stem) :]]
+    def _encode(self, text: str) -> np.ndarray:
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, dtype="<u4")
+
+    def _words(self, text: str) -> list[str] | None:
+        """The words of a text, the first of each line marked by a line feed if white space counts; None if they can't be told apart so simply."""
+        if _ODD_SPACE.search(text) or (not self.keeps_space and self.mark in text):
+            return None
+        if not self.keeps_space:
+            return text.split()
+        words = f"\n{text}".replace("\n", " \n").split(" ")[1:]
+        return None if "" in words or "\n" in words else words
+
+    def _learn(self, words: list[str]) -> None:
+        if self.keeps_space:
+            text = "\n".join([w[1:] if w[0] == "\n" else f" {w}" for w in words])
+        else:
+            text = " \x01 ".join(words)
+        ids = self._encode(text)
+        ends = np.flatnonzero(ids == self.between[0]) * 4
+        data = ids.tobytes()
+        for word, start, end in zip(words, [0, *(ends + 4).tolist()], [*ends.tolist(), len(data)], strict=True):
+            self.known[word] = data[start:end]
+        if self.keeps_space:
+            line = self.between.tobytes()
+            self.known.update([(w, line + self.known[w]) for w in words if w[0] == "\n"])
+
+    def _encode_some(self, texts: list[str]) -> Iterator[bytes]:
+        split = list(map(self._words, texts))
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        if new := [w for w in set().union(*filter(None, split)) if w not in self.known]:
+            self._learn(new)
+        for text, words in zip(texts, split, strict=True):
+            if words is None:
+                yield self._encode(text).tobytes()
             else:
-                ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(self) >= REMEMBERED:
-            self.earlier = dict(self)
-            self.clear()
-        self[piece] = ids
-        return ids
+                yield b"".join(map(self.known.__getitem__, words))[4 * self.keeps_space :]
 
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text, in order; a null text has none."""
+        some, size = [], 0
+        for text in texts:
+            some.append(text or "")
+            size += len(some[-1])
+            if size > CHARACTERS_AT_ONCE:
+                yield from self._encode_some(some)
+                some, size = [], 0
+        yield from self._encode_some(some)
 
-def text_encoder(path: str, pieces: Callable[[str], list[str]]) -> Callable[[bytes | None], bytes]:
-    """A function from a UTF-8 text to its ids, as ``encode`` of the tokenizer in ``path`` gives them.
 
-    ``pieces`` is ``SPACED_PIECES`` for a byte-level tokenizer that keeps white
-    space and ``WORDS`` for one that drops it. No special tokens are added, and
-    their names in a text are ordinary text. A null text has no ids.
-    """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    known = PieceIds(tokenizer)
-    return lambda text: b"".join(map(known.__getitem__, pieces(text.decode("utf-8", "replace")))) if text else b""
+@cache
+def text_encoder(path: str, keeps_space: bool) -> TextEncoder:
+    """One encoder for each tokenizer and process, so that tasks profit from the words of earlier ones."""
+    return TextEncoder(path, keeps_space)
