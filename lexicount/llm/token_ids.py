@@ -12,11 +12,12 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 CHARACTERS_AT_ONCE = 1 << 20
 # White space other than the blank and the line feed, and signs that only Python splits at.
 _ODD_SPACE = re.compile("[\\t\\x0b-\\r\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]")
@@ -69,8 +70,8 @@ class TextEncoder:
 
     def _encode_some(self, texts: list[str]) -> Iterator[bytes]:
         split = list(map(self._words, texts))
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if len(self.known) > REMEMBERED:  # frequent words were learned early; keep those
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
         if new := [w for w in set().union(*filter(None, split)) if w not in self.known]:
             self._learn(new)
         for text, words in zip(texts, split, strict=True):
