@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicount.llm.common import read_documents, stored
+from lexicount.operators.joins import small_side
 
 LEAST_SHARE = 0.002
 MOST_SHARE = 0.03
@@ -91,7 +92,7 @@ def with_next(docs: DataFrame, *columns: str) -> DataFrame:
     order = Window.orderBy("range")
     last = F.max("range").over(Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     ahead = ranges.select("place", F.coalesce(F.lag("range").over(order), last).alias("range"))
-    both = docs.withColumn("ahead", F.lit(0)).unionByName(docs.drop("range").join(ahead, "place").withColumn("ahead", F.lit(1)))
+    both = docs.withColumn("ahead", F.lit(0)).unionByName(docs.drop("range").join(small_side(stored(ahead, "next_ranges")), "place").withColumn("ahead", F.lit(1)))
     following = F.lead(F.struct(*columns)).over(Window.partitionBy("range").orderBy("ahead", "place", "text"))
     return both.withColumn("next", following).where("ahead = 0").drop("place", "range", "ahead")
 
