@@ -168,7 +168,8 @@ def learn_toxicity(labelled: DataFrame, documents_per_label: int = 8000) -> Toxi
     other = [_lexicon([(r[0], r[3], r[4]) for r in rows], (n(1, 1), n(0, 1))), _lexicon([(r[0], r[1], r[2]) for r in rows], (n(1, 0), n(0, 0)))]
     part = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("part")), F.lit(4))
     halves = [_with_features(sample.where(F.col("half") == i), lexicon) for i, lexicon in enumerate(other)]
-    rows = cut_lineage(halves[0].unionByName(halves[1]).select("features", F.col("toxic").cast("double").alias("label"), "weight", part.alias("part")))
+    rows = halves[0].unionByName(halves[1]).select("features", F.col("toxic").cast("double").alias("label"), "weight", part.alias("part"))
+    rows = cut_lineage(rows.repartition(labelled.sparkSession.sparkContext.defaultParallelism))  # few and small: every pass of the fit should be short
     trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, weightCol="weight", seed=7).fit(rows.where("part != 0"))
     seen = _raw_score(trees, rows.where("part = 0"))
     calibration = IsotonicRegression(featuresCol="raw", predictionCol="calibrated", weightCol="weight").fit(seen) if seen.agg(F.countDistinct("label")).first()[0] == 2 else None
