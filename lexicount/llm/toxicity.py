@@ -31,6 +31,8 @@ from lexicount.session import cut_lineage
 WORD = re.compile(r"[^\W_]+")
 # Letters with digits or signs between them, as in "st*pid" or "1d10t".
 DISGUISED = re.compile(r"[^\W_]*[^\W\d_][\d@$*!]+[^\W\d_][^\W_]*|\d[^\W\d_]+\d+[^\W_]*")
+# Every disguised spelling has a letter before a digit or sign.
+MARKED = re.compile(r"[^\W\d_][\d@$*!]")
 PLAIN = str.maketrans("013457@$!", "oieastasi")
 # Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = frozenset(
@@ -68,7 +70,7 @@ def features(text: bytes | None, evidence: Evidence) -> list[float]:
     text = text or b""
     plain = text.decode("utf-8", "replace").lower()
     words = WORD.findall(plain)
-    disguised = DISGUISED.findall(plain)
+    disguised = DISGUISED.findall(plain) if MARKED.search(plain) else []
     values = np.fromiter(map(evidence.__getitem__, words), dtype=float, count=len(words))
     hits, you = np.flatnonzero(values > 0), np.flatnonzero(values < 0)
     uncovered = [e for w in disguised if (e := evidence[w.translate(PLAIN)]) > 0]
