@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexicount.operators.frequency import count_words
 from lexicount.operators.ranking import number_rows, top_k
-from lexicount.plans.common import counts, words
+from lexicount.plans.common import counts, stored_counts, words
 from lexicount.plans.rankings import with_document_count
 from lexicount.session import cut_lineage
 
@@ -17,7 +17,7 @@ SCORE_DIGITS = 9
 
 def tfidf_keywords_per_document(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Each document's k words by cnt * ln(D / df), D documents, df documents holding the word."""
-    c = counts(spark, root)
+    c = stored_counts(spark, root)
     df = c.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
     scored = with_document_count(c.join(df, "word"), c)
     scored = scored.withColumn("score", F.col("cnt") * F.log(F.col("_d") / F.col("_df")))

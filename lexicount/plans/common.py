@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexicount.operators.frequency import count_words
 from lexicount.operators.words import Cleaning, kept_words
+from lexicount.sinks.tables import store
 from lexicount.sources.tables import read_lines, read_skip_patterns, read_stop_words
 
 DEFAULT_K = 100
@@ -38,6 +39,11 @@ def words(
     return kept_words(lines, keys, how or cleaning(spark, root), with_pos=with_pos)
 
 
+def stored_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The frequency table written to the shared folder, for jobs that use it more than once: the text is cleaned once."""
+    return store(counts(spark, root), "counts")
+
+
 def counts(spark: SparkSession, root: str, how: Cleaning | None = None) -> DataFrame:
     """The per-document frequency table (doc, word, cnt)."""
     return count_words(words(spark, root, how=how), ["doc"])

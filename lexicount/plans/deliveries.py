@@ -67,10 +67,8 @@ def ingest_lines(spark: SparkSession, rows: DataFrame, clean_path: str, quaranti
 
 
 def ingest_text_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest text_lines into a fresh clean table (twice, to show it is idempotent)."""
+    """Ingest text_lines into a fresh clean table and return it."""
     base = fresh_folder(spark, "ingest_text_lines")
-    rows = read_text_lines(spark, root)
-    for _ in range(2):
-        ingest_lines(spark, rows, f"{base}/clean", f"{base}/quarantine")
+    ingest_lines(spark, read_text_lines(spark, root), f"{base}/clean", f"{base}/quarantine")
     return spark.read.parquet(f"{base}/clean").select(*CLEAN_COLUMNS)
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicount.functions.text import folder_of
+from lexicount.functions.time import utc_day
 from lexicount.operators.frequency import count_tokens, count_words, sum_counts
 from lexicount.operators.ranking import number_rows, top_k
 from lexicount.operators.words import kept_words
-from lexicount.plans.common import DEFAULT_K, cleaning, counts, words
+from lexicount.plans.common import DEFAULT_K, cleaning, counts, stored_counts, words
 from lexicount.sources.tables import read_doc_catalog, read_lines
 
 
@@ -96,7 +97,7 @@ def top_words_per_folder(spark: SparkSession, root: str, k: int = DEFAULT_K) ->
 def top_words_per_day(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k most frequent kept words of each UTC day of writing."""
     lines = read_lines(spark, root, "line", "written_at").where(F.col("written_at").isNotNull())
-    lines = lines.withColumn("day", F.to_date("written_at"))
+    lines = lines.withColumn("day", utc_day("written_at"))
     occ = kept_words(lines, ["day"], cleaning(spark, root))
     return top_k(count_words(occ, ["day"]), ["day"], k).select("day", "rank", "word", "cnt")
 
@@ -117,7 +118,7 @@ def top_word_shares_per_document(
     spark: SparkSession, root: str, k: int = DEFAULT_K
 ) -> DataFrame:
     """Per-document top k with each word's share of the document's kept tokens."""
-    c = counts(spark, root)
+    c = stored_counts(spark, root)
     totals = sum_counts(c, ["doc"]).withColumnRenamed("cnt", "_total")
     ranked = top_k(c, ["doc"], k)
     return ranked.join(totals, "doc").select(
@@ -136,7 +137,7 @@ def with_document_count(df: DataFrame, c: DataFrame) -> DataFrame:
 
 def candidate_stop_words(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     """Words in the top k of at least half of all documents, with that share."""
-    c = counts(spark, root)
+    c = stored_counts(spark, root)
     hits = top_k(c, ["doc"], k).groupBy("word").agg(F.count(F.lit(1)).alias("top_docs"))
     hits = with_document_count(hits, c)
     return hits.where(F.col("top_docs") * 2 >= F.col("_d")).select(
@@ -146,7 +147,7 @@ def candidate_stop_words(spark: SparkSession, root: str, k: int = 50) -> DataFra
 
 def distinctive_words_per_document(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Each document's k most frequent kept words that occur in no other document."""
-    c = counts(spark, root)
+    c = stored_counts(spark, root)
     single = c.groupBy("word").agg(F.count(F.lit(1)).alias("_docs")).where("_docs = 1")
     own = c.join(single.select("word"), "word", "left_semi")
     return top_k(own, ["doc"], k).select("doc", "rank", "word", "cnt")
@@ -176,7 +177,7 @@ def word_first_occurrence(spark: SparkSession, root: str) -> DataFrame:
 
 def build_inverted_index(spark: SparkSession, root: str) -> DataFrame:
     """Word to documents: postings (doc, cnt) by count descending, then doc."""
-    c = counts(spark, root)
+    c = stored_counts(spark, root)
     grouped = c.groupBy("word").agg(
         F.collect_list(F.struct(F.negative("cnt").alias("k"), F.col("doc"), F.col("cnt"))).alias(
             "_p"

@@ -43,13 +43,13 @@ def stored_inverted_index(spark: SparkSession, root: str) -> DataFrame:
 
 def write_document_reports(spark: SparkSession, root: str) -> DataFrame:
     """Write one top-100 report file per document; return the report lines."""
-    report = text.document_report(top_words_per_document(spark, root))
+    report = text.document_report(stored_top_words_per_document(spark, root))
     text.write_document_reports(report, fresh_folder(spark, "document_reports"))
     return report
 
 
 def write_corpus_report(spark: SparkSession, root: str) -> DataFrame:
     """Write the corpus top-100 report as a single file; return its lines."""
-    report = text.corpus_report(top_words_corpus(spark, root))
+    report = text.corpus_report(stored_top_words_corpus(spark, root))
     text.write_corpus_report(report, fresh_folder(spark, "corpus_report"))
     return report

@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.plans.common import counts
+from lexicount.plans.common import stored_counts
+from lexicount.session import cut_lineage
 
 BANDS = 20
 ROWS = 5
@@ -37,14 +38,14 @@ def minhash_signatures(vocab: DataFrame, n_hashes: int) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Pairs (doc_a < doc_b) of documents whose vocabularies nearly coincide."""
-    return near_duplicate_pairs(counts(spark, root).select("doc", "word"))
+    return near_duplicate_pairs(stored_counts(spark, root).select("doc", "word"))
 
 
 def near_duplicate_pairs(vocab: DataFrame) -> DataFrame:
     """Near-duplicate pairs of a (doc, word) table of distinct words per document."""
     sig = minhash_signatures(vocab, BANDS * ROWS).where(F.col("size") >= MIN_WORDS)
     hashes = [f"h{i}" for i in range(BANDS * ROWS)]
-    sig = sig.withColumn("_sig", F.xxhash64("size", *hashes))
+    sig = cut_lineage(sig).withColumn("_sig", F.xxhash64("size", *hashes))
     groups = sig.groupBy("_sig").agg(F.min("doc").alias("rep"))
     members = sig.join(groups, "_sig").select("doc", "rep")
     reps = sig.join(groups.select(F.col("rep").alias("doc")), "doc", "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.operators.ranking import top_k
-from lexicount.plans.common import counts
+from lexicount.plans.common import stored_counts
 from lexicount.sinks.tables import store
 from lexicount.sources.tables import read_tally_records
 
@@ -89,6 +89,7 @@ def upsert_tally_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_stored_tallies(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """Each document's top k words from counts summed over all stored runs."""
+    store(malformed_records(spark, root), "tally_quarantine")
     ranked = top_k(merged_tallies(spark, root), ["doc"], k).select("doc", "rank", "word", "cnt")
     return store(ranked, "ranked_tallies")
 
@@ -125,7 +126,7 @@ def compare_stored_and_fresh_counts(spark: SparkSession, root: str) -> DataFrame
 
     Only documents on both sides are compared; a missing side is null.
     """
-    fresh = counts(spark, root).withColumnRenamed("cnt", "fresh_cnt")
+    fresh = stored_counts(spark, root).withColumnRenamed("cnt", "fresh_cnt")
     stored = tally_snapshots(spark, root).select("doc", "word", F.col("cnt").alias("stored_cnt"))
     both = fresh.select("doc").distinct().join(stored.select("doc").distinct(), "doc")
     fresh = fresh.join(both, "doc", "left_semi")
@@ -138,7 +139,7 @@ def compare_stored_and_fresh_counts(spark: SparkSession, root: str) -> DataFrame
 
 def merged_store(spark: SparkSession, root: str) -> DataFrame:
     """Fresh counts replace whole documents of the latest stored snapshot."""
-    fresh = counts(spark, root).select("doc", "word", "cnt", F.lit(True).alias("from_fresh"))
+    fresh = stored_counts(spark, root).select("doc", "word", "cnt", F.lit(True).alias("from_fresh"))
     stored = tally_snapshots(spark, root).select(
         "doc", "word", "cnt", F.lit(False).alias("from_fresh")
     )

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicount.functions.text import distinct_patterns
-from lexicount.sources.tables import MAX_SKIP_PATTERNS
 
 LINE_BREAK = r"\r\n|\r|\n"
 
@@ -33,10 +32,7 @@ def read_pattern_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """Patterns of all files, in file and line order, repeats and empty lines dropped."""
     patterns: list[str] = []
     for path in paths:
-        rows = _file_lines(spark, path).orderBy("line_no").limit(MAX_SKIP_PATTERNS + 1).collect()
-        if len(rows) > MAX_SKIP_PATTERNS:
-            raise ValueError(f"{path}: more than {MAX_SKIP_PATTERNS} skip patterns")
-        patterns.extend(r["line"] for r in rows)
+        patterns.extend(r["line"] for r in _file_lines(spark, path).orderBy("line_no").collect())
     return distinct_patterns(patterns)
 
 

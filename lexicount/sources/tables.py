@@ -61,9 +61,6 @@ CONVERSATIONS_SCHEMA = T.StructType(
     ]
 )
 
-# Side inputs are shipped to every task, so their size is checked before use.
-MAX_SKIP_PATTERNS = 10_000
-
 
 def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
@@ -107,12 +104,9 @@ def read_lines(spark: SparkSession, root: str, *columns: str) -> DataFrame:
 
 
 def read_skip_patterns(spark: SparkSession, root: str) -> list[str]:
-    """Skip patterns in ``seq`` order: a small, size-checked side input."""
+    """Skip patterns in ``seq`` order: configuration, written by people."""
     df = read_table(spark, root, "skip_patterns", SKIP_PATTERNS_SCHEMA)
-    rows = df.orderBy("seq").limit(MAX_SKIP_PATTERNS + 1).collect()
-    if len(rows) > MAX_SKIP_PATTERNS:
-        raise ValueError(f"more than {MAX_SKIP_PATTERNS} skip patterns")
-    return [r["pattern"] for r in rows]
+    return [r["pattern"] for r in df.orderBy("seq").collect()]
 
 
 def read_stop_words(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lexicount.functions.text import doc_name
+from lexicount.functions.time import utc_day, utc_hour
 from lexicount.operators.ranking import top_k
 from lexicount.operators.words import Cleaning, kept_words
 from lexicount.streaming.batch_log import BatchLog
@@ -117,9 +118,10 @@ def _start_ranked(
     log = BatchLog(target.output)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = log.snapshot_before(spark, schema, batch_id)
+        batch = batch.persist()  # used several times, and each time it would open the state anew
+        previous = log.snapshot_before(batch.sparkSession, schema, batch_id)
         log.write(refresh_top_k(previous, batch, keys, k), batch_id)
+        batch.unpersist()
 
     return (
         agg.writeStream.outputMode("update")
@@ -178,7 +180,7 @@ HOURLY_TOKENS_SCHEMA = T.StructType(
 
 def start_kept_token_counter(lines: DataFrame, how: Cleaning, target: StreamTarget) -> StreamingQuery:
     """Kept tokens per hour of arrival; hours whose lines keep nothing count 0."""
-    once = distinct_line_stream(lines).withColumn("hour_start", F.date_trunc("hour", "arrived_at"))
+    once = distinct_line_stream(lines).withColumn("hour_start", utc_hour("arrived_at"))
     every_line = once.select("hour_start", F.lit(0).alias("k"))
     kept = kept_words(once, ["hour_start"], how).select("hour_start", F.lit(1).alias("k"))
     agg = every_line.unionByName(kept).groupBy("hour_start").agg(
@@ -302,18 +304,15 @@ DAILY_SCHEMA = T.StructType(
 
 
 def start_daily_counts(lines: DataFrame, how: Cleaning, target: StreamTarget) -> StreamingQuery:
-    """Each micro-batch (one arrival day of files) adds its counts per writing day.
+    """Each micro-batch adds its counts per writing day; copies of a line count once, whatever batch they come in.
 
-    Copies of a line are identical, so they share an arrival day and the
-    deduplication inside a batch is exact; the increments are summed on read.
+    The increments are summed on read.
     """
     log = BatchLog(target.output)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        once = batch.dropDuplicates(["line_id"]).where(F.col("written_at").isNotNull())
-        once = once.withColumn("doc", doc_name("file_path")).withColumn(
-            "day", F.to_date("written_at")
-        ).withColumn("_late", F.to_date("arrived_at") > F.col("day"))
+        once = batch.where(F.col("written_at").isNotNull()).withColumn("day", utc_day("written_at"))
+        once = once.withColumn("_late", utc_day("arrived_at") > F.col("day"))
         words = kept_words(once, ["day", "_late"], how)
         inc = words.groupBy("day", "word").agg(
             F.count(F.lit(1)).alias("cnt"), F.count_if("_late").alias("late_cnt")
@@ -321,7 +320,7 @@ def start_daily_counts(lines: DataFrame, how: Cleaning, target: StreamTarget) ->
         log.write(inc, batch_id)
 
     return (
-        lines.writeStream.foreachBatch(add_batch)
+        distinct_line_stream(lines).writeStream.foreachBatch(add_batch)
         .option("checkpointLocation", target.checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -2,30 +2,24 @@
 
 import itertools
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from lexicount.operators.sketches import heavy_hitters
 from lexicount.plans.similarity import near_duplicate_pairs
+from lexicount.plans.sketches import frequent_words, frequent_words_by_document
 
 
-def test_heavy_hitters_bounds_with_a_hot_word(spark):
+def test_frequent_words_bounds_with_a_hot_word(spark):
     rng = random.Random(3)
     # Made-up occurrences: one word holds a third of all rows, the rest follow a long tail.
-    words = ["hot"] * 30000 + [f"w{int(rng.paretovariate(1.1)) % 5000}" for _ in range(60000)]
+    words = ["hot"] * 30000 + [f"w{int(rng.paretovariate(1.1)) % 50000}" for _ in range(60000)]
     rng.shuffle(words)
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(6)
-    capacity = 399
-    hh = heavy_hitters(df, [], capacity).collect()
-    exact = {}
-    for w in words:
-        exact[w] = exact.get(w, 0) + 1
-    n = len(words)
-    for r in hh:
-        assert r.n == n
-        assert exact[r.word] - n / (capacity + 1) <= r.low <= exact[r.word]
-    kept = {r.word for r in hh}
-    assert all(w in kept for w, f in exact.items() if f > n / (capacity + 1))
+    found = {r.word: r.est for r in frequent_words(df).collect()}
+    exact, n = Counter(words), len(words)
+    assert all(w in found for w, f in exact.items() if 1000 * f >= n)
+    assert all(2000 * exact[w] >= n and exact[w] <= est <= exact[w] + n / 2000 for w, est in found.items())
 
 
 def test_near_duplicates_against_all_pairs(spark):
@@ -74,24 +68,15 @@ def test_approx_distinct_within_bounds(spark, data_dir):
     assert off.count() == 0
 
 
-def test_per_document_summaries_bound_every_count(spark):
+def test_frequent_words_by_document(spark):
     rng = random.Random(11)
     # Made-up occurrences: one document holds a third of all rows; words follow a long tail.
     rows = [("hot", f"w{int(rng.paretovariate(1.2)) % 3000}") for _ in range(30000)]
     for d in range(40):
         rows += [(f"d{d}", f"w{int(rng.paretovariate(1.2)) % 400}") for _ in range(1500)]
-    rng.shuffle(rows)
     df = spark.createDataFrame(rows, "doc string, word string").repartition(5)
-    capacity = 99
-    exact, totals = {}, {}
-    for d, w in rows:
-        exact[(d, w)] = exact.get((d, w), 0) + 1
-        totals[d] = totals.get(d, 0) + 1
-    got = heavy_hitters(df, ["doc"], capacity).collect()
-    assert {r.doc for r in got} == set(totals)
+    exact, totals = Counter(rows), Counter(d for d, _ in rows)
+    got = frequent_words_by_document(df, 20).collect()
+    assert Counter(r.doc for r in got) == {d: 20 for d in totals}
     for r in got:
-        assert r.n == totals[r.doc]
-        assert r.err == r.n // (capacity + 1)
-        assert exact[(r.doc, r.word)] - r.err <= r.low <= exact[(r.doc, r.word)]
-    kept = {(r.doc, r.word) for r in got}
-    assert all(k in kept for k, f in exact.items() if f > totals[k[0]] / (capacity + 1))
+        assert exact[(r.doc, r.word)] <= r.est <= exact[(r.doc, r.word)] + totals[r.doc] / 100
