@@ -126,7 +126,7 @@ def close_groups(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
             own = batch.column("fingerprint").to_numpy().view(np.uint64)
             for part, (mask, tree) in enumerate(zip(masks, trees, strict=True)):
                 for shard, at in shards(own, np.arange(len(own)), tree, mask, near):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), part, dtype=np.int32)), pa.array([str(shard)] * len(at)), pa.array(own[at].view(np.int64))], ["part", "shard", "fingerprint"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), part, dtype=np.int32)), pa.array([str(shard)] * len(at), pa.string()), pa.array(own[at].view(np.int64))], ["part", "shard", "fingerprint"])
 
     def link(table: pa.Table) -> pa.Table:
         own = np.sort(table.column("fingerprint").to_numpy())

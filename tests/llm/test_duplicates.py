@@ -48,6 +48,16 @@ def test_trees_lose_no_pair(spark):
         assert roots.get(a, a) == roots.get(b, b)
 
 
+def test_batches_without_rows_for_a_shard(spark):
+    prints = np.unique(np.random.default_rng(5).integers(0, 1 << 62, 9000))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        close = close_groups(spark.createDataFrame([(int(x),) for x in [*prints, prints[0] ^ 1]], "fingerprint long")).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {frozenset((r.node, r.root)) for r in close} == {frozenset((int(prints[0]), int(prints[0]) ^ 1))}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.node: r.root for r in connected_components(links).collect()} == {i: 0 for i in range(1, 61)} | {101: 100}
