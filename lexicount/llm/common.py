@@ -14,6 +14,7 @@ from lexicount.sources.tables import read_documents
 
 __all__ = ["bounded_sample", "fold", "read_documents", "read_labels", "stored", "text_function"]
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 LABELS_SCHEMA = T.StructType(
     [T.StructField("doc_id", T.LongType()), T.StructField("quality", T.IntegerType()), T.StructField("toxic", T.IntegerType())]
 )
@@ -35,6 +36,16 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % folds
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python by the thousand, unless the session has a number of its own.
+
+    Spark's default of 10,000 rows takes hundreds of megabytes in every worker
+    and as much beside the executor's heap when the rows are whole documents.
+    """
+    if spark.conf.get(BATCH_ROWS, None) is None:
+        spark.conf.set(BATCH_ROWS, 1000)
+
+
 def text_function(function: Callable[[list[bytes | None]], pa.Array], returns: T.DataType | str):
     """A column function over whole texts, handed over as UTF-8 bytes.
 
@@ -46,6 +57,7 @@ def text_function(function: Callable[[list[bytes | None]], pa.Array], returns: T
     def over(texts: pa.Array) -> pa.Array:
         return function(texts.cast(pa.large_binary()).to_pylist())
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(over, returns).asNondeterministic()
 
 
