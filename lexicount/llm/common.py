@@ -61,14 +61,15 @@ def text_function(function: Callable[[list[bytes | None]], pa.Array], returns: T
     return F.arrow_udf(over, returns).asNondeterministic()
 
 
-def bounded_sample(labelled: DataFrame, label: str, key: str, limit: int) -> DataFrame:
+def bounded_sample(labelled: DataFrame, label: str, key: str, limit: int, counted: DataFrame | None = None) -> DataFrame:
     """About ``limit`` rows of each label, or all of a label that has fewer.
 
     A column ``weight`` says how many labelled rows each chosen one stands
     for. Rows are chosen by a hash of ``key``, so reruns choose the same rows.
-    The counts come from the label column alone; no text is read for them.
+    The sizes are those in ``counted``, by default ``labelled`` itself, and
+    come from its label column alone.
     """
-    sizes = {r[label]: r["count"] for r in labelled.groupBy(label).count().collect() if r[label] is not None}
+    sizes = {r[label]: r["count"] for r in (labelled if counted is None else counted).groupBy(label).count().collect() if r[label] is not None}
     if not sizes:
         return labelled.limit(0).withColumn("weight", F.lit(1.0))
     share = F.lit(0.0)

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.llm.common import bounded_sample, fold, read_documents, read_labels, text_function
+from lexicount.operators.joins import small_side
 from lexicount.session import cut_lineage
 
 WORD = re.compile(r"[^\W_]+")
@@ -144,17 +145,20 @@ def _with_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
     return docs.withColumn("features", array_to_vector(_feature_function(shared)("text")))
 
 
-def learn_toxicity(labelled: DataFrame, documents_per_label: int = 8000) -> ToxicityModel:
-    """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1); rows with a null are left out.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, documents_per_label: int = 8000) -> ToxicityModel:
+    """Learn from the texts of ``docs`` and ``toxic`` (0 or 1) of ``labels`` with the same ``doc_id``; rows with a null are left out.
 
     The model is fitted on a sample of about ``documents_per_label`` rows of
     each label, weighted to stand for all. A row's training features come from
     a lexicon learned on the other half of the rows, so the trees see how much
-    the lexicon is worth on new text.
+    the lexicon is worth on new text. Rows are chosen before they meet their
+    texts, so no other text is shuffled.
     """
-    known = labelled.select("doc_id", "text", "toxic").where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
+    known = labels.select("doc_id", "toxic").where(F.col("toxic").isin(0, 1))
+    chosen = bounded_sample(known, "toxic", "doc_id", documents_per_label, texts.select("doc_id").join(known, "doc_id"))
     half = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("half")), F.lit(2)).cast("int")
-    sample = cut_lineage(bounded_sample(known, "toxic", "doc_id", documents_per_label).withColumn("half", half))
+    sample = cut_lineage(texts.join(small_side(chosen), "doc_id").withColumn("half", half))
     counted = sample.select("text", "toxic", "half").mapInArrow(_count_terms, "term string, toxic int, half int, n long")
     own = lambda toxic, half: F.sum(F.when((F.col("toxic") == toxic) & (F.col("half") == half), F.col("n")).otherwise(0))
     table = counted.groupBy("term").agg(own(1, 0).alias("t0"), own(0, 0).alias("c0"), own(1, 1).alias("t1"), own(0, 1).alias("c1"))
@@ -171,7 +175,7 @@ def learn_toxicity(labelled: DataFrame, documents_per_label: int = 8000) -> Toxi
     part = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("part")), F.lit(4))
     halves = [_with_features(sample.where(F.col("half") == i), lexicon) for i, lexicon in enumerate(other)]
     rows = halves[0].unionByName(halves[1]).select("features", F.col("toxic").cast("double").alias("label"), "weight", part.alias("part"))
-    rows = cut_lineage(rows.repartition(labelled.sparkSession.sparkContext.defaultParallelism))  # few and small: every pass of the fit should be short
+    rows = cut_lineage(rows.repartition(docs.sparkSession.sparkContext.defaultParallelism))  # few and small: every pass of the fit should be short
     trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, weightCol="weight", seed=7).fit(rows.where("part != 0"))
     seen = _raw_score(trees, rows.where("part = 0"))
     calibration = IsotonicRegression(featuresCol="raw", predictionCol="calibrated", weightCol="weight").fit(seen) if seen.agg(F.countDistinct("label")).first()[0] == 2 else None
@@ -202,13 +206,13 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
     Rows: doc_id, held_out (true for the fifth that nothing was learned from),
     score, predicted (1 from a score of 0.5). One row per input row.
     """
-    train = read_documents(spark, root).select("doc_id", "text").where(fold("doc_id", 5) != 0)
-    model = learn_toxicity(train.join(read_labels(spark, root), "doc_id"))
+    train = read_documents(spark, root, "doc_id", "text").where(fold("doc_id", 5) != 0)
+    model = learn_toxicity(train, read_labels(spark, root))
     scored = score_toxicity(read_documents(spark, root, "doc_id", "text"), model)
     return scored.select("row.doc_id", (fold("row.doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that score below ``threshold``, with their columns as they are."""
-    model = learn_toxicity(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = learn_toxicity(docs, labels)
     return score_toxicity(docs, model).where(F.col("score") < threshold).select("row.*")
