@@ -1,12 +1,14 @@
 """Reading a folder of text files with their names restored."""
 
+import glob
 import gzip
 import os
 
 from helpers import stops
 from lexicount.operators.words import Cleaning
-from lexicount.plans.files import count_text_files
+from lexicount.plans.files import count_text_files, report_text_files
 from lexicount.sources.files import read_text_files
+from lexicount.sources.side_inputs import read_catalog_file
 
 
 def _write(path, data: bytes):
@@ -37,3 +39,28 @@ def test_same_name_in_two_folders_is_one_document(spark, scratch):
     how = Cleaning((r"[\p{Punct}]",), stops(spark))
     got = [(r.doc, r.word, r.cnt) for r in count_text_files(spark, scratch, how).collect()]
     assert got == [("same.txt", "river", 3)]
+
+
+def test_reports_from_a_folder_and_side_input_files(spark, scratch):
+    _write(f"{scratch}/in/a.txt", b"River, river stone7stone ACT\nthe river\n")
+    _write(f"{scratch}/in/sub/b.txt", b"stone the stone river\n")
+    _write(f"{scratch}/patterns", b"ACT\n[,]\n")
+    _write(f"{scratch}/stops", b"the and\n")
+    _write(f"{scratch}/catalog", b"x.txt b.txt\nb.txt")
+    catalog = read_catalog_file(spark, f"{scratch}/catalog")
+    ranked = report_text_files(
+        spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/stops", [f"{scratch}/patterns"], catalog, k=2
+    )
+    assert sorted(map(tuple, ranked.collect()), key=lambda r: (r[0], r[2])) == [
+        ("a.txt", None, 1, "river", 3), ("a.txt", None, 2, "stone", 2),
+        ("b.txt", 1, 1, "stone", 2), ("b.txt", 1, 2, "river", 1),
+    ]
+
+    def written(folder):
+        (path,) = glob.glob(f"{scratch}/out/{folder}/part-*")
+        with open(path, "rb") as f:
+            return f.read().decode()
+
+    assert written("documents/doc=a.txt") == "a.txt:\t0\n1 river\t3\n2 stone\t2\n"
+    assert written("documents/doc=b.txt") == "b.txt:\t0\n1 stone\t2\n2 river\t1\n"
+    assert written("corpus") == "总计: \t0\n1 river\t4\n2 stone\t4\n"
