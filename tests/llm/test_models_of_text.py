@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 
 from lexicount.llm.languages import identify_documents
-from lexicount.llm.perplexity import exchange, score_documents
+from lexicount.llm.perplexity import exchange, score_documents, score_texts
 from lexicount.llm import toxicity
 
 
@@ -46,6 +46,15 @@ def test_base_scores_and_a_better_model(spark, root, documents):
     assert not tokens and held_out[1] > held_out[0]
 
 
+def test_words_beyond_the_most_frequent_are_classed_by_their_neighbours(spark):
+    # Made-up texts: a word in a- is followed by one in b-, and pairs of them share their endings.
+    rng = np.random.default_rng(1)
+    texts = [" ".join(f"a{i}-end b{k}-end" for i, k in rng.integers(0, 1500, (100, 2))) for _ in range(500)]
+    docs = spark.createDataFrame([(i, t, i % 7 == 2) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    rows = [r for r in score_texts(docs).collect() if r.held_out]
+    assert sum(r.score - r.base_score for r in rows) > 0.25 * sum(r.n_tokens for r in rows)
+
+
 def test_exchange_finds_alternating_classes():
     # Units 0-4 are always followed by units 5-9, and the other way round.
     pairs = np.zeros((10, 10))
