@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from lexicount.llm.licenses import SENTENCES, find_document_licenses, licenses_in
+from lexicount.llm.licenses import CATALOG, SENTENCES, find_document_licenses, licenses_in
 from lexicount.llm.line_quality import LineRules, judge_documents, measure
 from lexicount.llm.mixing import mix_documents, repeat_documents
 
@@ -44,6 +44,35 @@ def test_licenses_need_their_sentences_in_order(spark, write_tables):
     assert texts[0][rows[0].found[0].start : rows[0].found[0].end] == "Licensed under CC BY-NC 4.0."
 
 
+def test_short_notices_and_numbered_lists():
+    notices = {
+        "Licensed under the MIT License.": "MIT",
+        "This project is licensed under the terms of the MIT license.": "MIT",
+        "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
+        "Released under the Apache License, Version 2.0.": "Apache-2.0",
+        "Distributed under the Apache License.": "Apache-2.0",
+        "Released under GPLv2.": "GPL-2.0-only",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
+        "Licensed under the GNU Lesser General Public License v2.1 or later.": "LGPL-2.1-or-later",
+        "Licensed under AGPL-3.0+.": "AGPL-3.0-or-later",
+        "Released under CC0 1.0 Universal.": "CC0-1.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        SENTENCES["gpl-only-2"]: "GPL-2.0-only",
+        SENTENCES["mpl-grant"]: "MPL-2.0",
+    }
+    assert {n: [x[0] for x in licenses_in(f"Some text. {n} More text.")] for n in notices} == {n: [spdx] for n, spdx in notices.items()}
+    grant, *entries = (SENTENCES[f"bsd-{x}"] for x in ("grant", "source", "binary", "names"))
+    for mark in ("{}. ", "{}) ", "({}) ", "* "):
+        text = "\n".join([grant, *(mark.format(i) + x for i, x in enumerate(entries, 1))])
+        assert [x[0] for x in licenses_in(text)] == ["BSD-3-Clause"]
+    assert licenses_in("Released under the water. Licensed under the Harbour License.") == []
+    more = CATALOG.extended(names={"LicenseRef-Harbour": ("Harbour License",)})
+    assert [x[0] for x in licenses_in("Licensed under the Harbour License.", more)] == ["LicenseRef-Harbour"]
+    more = CATALOG.extended({"boats": "Take these boats, and row."}, (("LicenseRef-Boats", ("boats",)),))
+    assert [x[0] for x in licenses_in("Hello. Take these boats, and row.", more)] == ["LicenseRef-Boats"]
+
+
 def test_mix_reaches_its_targets(spark, root, documents):
     rows = mix_documents(spark, root).collect()
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mix_documents(spark, root).collect()))
