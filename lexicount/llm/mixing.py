@@ -4,7 +4,8 @@ Each source gets a share of all words by its weight, up to a number of times
 its own size. The whole copies of its documents that this takes are certain.
 For the rest, documents are ranked by the odds of a random number over the odds
 of their inclusion probability, and taken in this order until the words are
-reached. Only DataFrame functions are used.
+reached; documents that are too long for what is missing are passed over. Only
+DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 RANGES = 4096
 DRAWS = 1 << 52
+RANK = "struct<value: double, doc_id: bigint, size: bigint>"
 
 
 def n_words(text: str | Column) -> Column:
@@ -64,27 +66,21 @@ def _ranked(sized: DataFrame, sources: DataFrame) -> DataFrame:
 def mixing_plan(sized: DataFrame, weights: Sequence[int] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
     """Everything that decides on a document, in a row for each source.
 
-    ``sized`` has doc_id, source and size and is read several times. Words are
-    first summed over ranges of the rank value, so only the documents of the
-    one range in which a source's words are reached have to be put in order.
-    The document that best fills what is missing then is taken as well.
+    ``sized`` has doc_id, source and size and is read several times. Each round
+    goes down the ranking to the first document that is longer than what its
+    source still misses, and the next one goes on behind it with the documents
+    that are short enough. The random order leaves few rounds: each passes over
+    a random one of the documents left and all that are longer. Words are first
+    summed over ranges of the rank value, so only the documents of one range
+    have to be put in order. The document that best fills what is missing in
+    the end is taken as well.
     """
     sources = source_targets(sized, weights, most_copies)
-    sources = stored(sources.withColumn("wanted", F.col("target") - F.col("whole") * F.col("source_size")), "mixing_sources")
-    ranked = _ranked(sized, sources)
-    ranges = ranked.groupBy("source", "range").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
-    earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
-    last = ranges.where((F.col("before") <= F.col("wanted")) & (F.col("before") + F.col("words") > F.col("wanted")))
-    last = last.select(F.col("source").alias("of"), F.col("range").alias("last_range"), "before")
-    sources = stored(sources.join(last, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"), "mixing_ranges")
-
-    ranked = _ranked(sized, sources)
-    until = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
-    reached = ranked.where(F.col("range") == F.col("last_range")).withColumn("until", until).where(F.col("until") <= F.col("wanted"))
-    reached = reached.groupBy(F.col("source").alias("of")).agg(F.max("rank").alias("last_rank"), F.max("until").alias("until"))
-    sources = sources.join(reached, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
-    sources = stored(sources.withColumn("missing", F.col("wanted") - F.coalesce("until", "before")), "mixing_ranks")
+    sources = sources.withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size"))
+    sources = sources.withColumn("after", F.lit(None).cast(RANK)).withColumn("open", F.lit(True))
+    sources = stored(sources.withColumn("spans", F.array().cast(f"array<struct<after: {RANK}, stop: {RANK}, most: double>>")), "mixing_sources")
+    while not sources.where("open").isEmpty():
+        sources = _next_round(sized, sources)
 
     gain = F.abs(F.col("missing") - F.col("size"))
     fitting = _ranked(sized, sources).where(~_taken() & (gain < F.col("missing")))
@@ -92,8 +88,40 @@ def mixing_plan(sized: DataFrame, weights: Sequence[int] = WEIGHTS, most_copies:
     return stored(sources.join(fitting, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"), "mixing_plan")
 
 
+def _next_round(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """``sources`` with one more span of the ranking in ``spans``; ``open`` where a document was passed over."""
+    fitting = F.col("open") & (F.col("size") <= F.col("missing")) & (F.col("after").isNull() | (F.col("rank") > F.col("after")))
+    ranges = _ranked(sized, sources).where(fitting).groupBy("source", "range").agg(F.sum("size").alias("words"), F.first("missing").alias("missing"))
+    until = F.sum("words").over(Window.partitionBy("source").orderBy("range"))
+    ranges = ranges.withColumn("until", until).withColumn("over", F.col("until") > F.col("missing"))
+    ranges = ranges.groupBy(F.col("source").alias("of")).agg(
+        F.min(F.when(F.col("over"), F.col("range"))).alias("last_range"),
+        F.coalesce(F.max(F.when(~F.col("over"), F.col("until"))), F.lit(0)).alias("before"),
+    )
+    sources = stored(sources.join(ranges, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"), "mixing_ranges")
+
+    last = _ranked(sized, sources).where(fitting & (F.col("range") == F.col("last_range")))
+    last = last.withColumn("until", F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank")))
+    last = last.withColumn("over", F.col("until") > F.col("missing")).groupBy(F.col("source").alias("of")).agg(
+        F.min(F.when(F.col("over"), F.col("rank"))).alias("stop"), F.max(F.when(~F.col("over"), F.col("until"))).alias("until")
+    )
+    sources = sources.join(last, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+    span = F.array(F.struct("after", "stop", F.col("missing").alias("most")))
+    return stored(
+        sources.select(
+            *("source", "source_size", "target", "whole", "share"),
+            (F.col("missing") - F.coalesce("until", "before", F.lit(0))).alias("missing"),
+            F.col("stop").alias("after"),
+            F.col("stop").isNotNull().alias("open"),
+            F.when(F.col("open"), F.concat("spans", span)).otherwise(F.col("spans")).alias("spans"),
+        ),
+        "mixing_round",
+    )
+
+
 def _taken() -> Column:
-    return F.coalesce((F.col("range") < F.col("last_range")) | (F.col("rank") <= F.col("last_rank")), F.lit(False))
+    rank = F.col("rank")
+    return F.exists("spans", lambda s: (s["after"].isNull() | (rank > s["after"])) & (s["stop"].isNull() | (rank < s["stop"])) & (F.col("size") <= s["most"]))
 
 
 def with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 
 from lexicount.llm.licenses import CATALOG, SENTENCES, find_document_licenses, licenses_in
 from lexicount.llm.line_quality import LineRules, judge_documents, measure
-from lexicount.llm.mixing import mix_documents, repeat_documents
+from lexicount.llm.mixing import mix_documents, mixing_plan, repeat_documents, with_copies
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -95,6 +95,18 @@ def test_mix_reaches_its_targets(spark, root, documents):
         assert (r.size, r.source_size) == (size[r.doc_id], own[source]) and abs(r.target - target[source]) < 1e-6
         assert r.taken in {k * r.size for k in range(4)}
         taken[source] += r.taken
-    assert all(abs(taken[s] - target[s]) <= 60 for s in names if s != "src3")  # src3 has one very long text
+    assert all(abs(taken[s] - target[s]) <= 60 for s in names if s != "src3")
+    # The very long text of src3 doesn't fit, but all others do.
+    assert taken["src3"] == sum(n for k, n in size.items() if sources[k] == "src3" and n < 9000) < target["src3"]
     copies = Counter(r.doc_id for r in repeat_documents(spark.read.parquet(f"{root}/documents.parquet")).collect())
     assert all(copies[r.doc_id] * r.size == r.taken for r in rows)
+
+
+def test_a_long_document_does_not_end_the_mix(spark):
+    rows = [(100 * s + i, f"src{s:02}", 500 if i == 0 else 10) for s in range(12) for i in range(60)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    taken, target = Counter(), {}
+    for r in with_copies(sized, mixing_plan(sized)).collect():
+        taken[r.source] += r.copies * r.size
+        target[r.source] = r.target
+    assert all(abs(taken[s] - target[s]) <= 10 for s in target)
