@@ -46,7 +46,7 @@ def failed_rule(line: bytes, words: list[bytes], rules: LineRules) -> str | None
     """The rule that a line fails: "navigation", "punctuation", "boilerplate" or none."""
     if any(s in line for s in SEPARATORS) and sum(w in SEPARATORS for w in words) > rules.most_separators * len(words):
         return "navigation"
-    if line.count(b"!!") + line.count(b"??") + sum(map(line.count, (b"#", b"*", b"$", b"%", b"&"))) > rules.most_marked * len(words):
+    if line.count(b"!!") + line.count(b"??") + sum(map(line.count, SYMBOLS)) > rules.most_marked * len(words):
         marked = sum(w.endswith((b"!!", b"??")) or w[-1] in SYMBOLS for w in words)
         if marked > rules.most_marked * len(words):
             return "punctuation"

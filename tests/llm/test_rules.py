@@ -30,6 +30,8 @@ def test_failed_lines_are_removed():
     good = "The river rose after a week of rain.\nNobody in the village had seen it so high.\nThey carried sacks to the old mill before dawn."
     found = measure(f"Home | News | About | Contact\n{good}\nClick here to read more".encode(), LineRules())
     assert found["kept"] and found["cleaned"] == good and found["n_failed_lines"] == 2
+    marked = measure(f"<td> <b> <tr>\n{good}".encode(), LineRules())
+    assert marked["cleaned"] == good and marked["n_failed_lines"] == 1
     assert not measure(b"\n".join(b"Home%d | News | About | Contact" % i for i in range(9)), LineRules())["kept"]
 
 
