@@ -4,7 +4,8 @@ Skip-pattern files hold one Java regex per line, used as written (not
 trimmed); several files are read in the order given and merged, a repeated
 pattern counting once.  Stop-word files and catalog files hold entries
 separated by spaces, one or more per line; a catalog entry's ordinal is its
-position in the file, from 0.  An unreadable file raises instead of being
+position in the file, from 0.  A catalog can also give one whole name a line.
+An unreadable file raises instead of being
 skipped.
 """
 
@@ -22,7 +23,7 @@ LINE_BREAK = r"\r\n|\r|\n"
 
 def _file_lines(spark: SparkSession, path: str) -> DataFrame:
     """(line_no, line) of one file, in file order, from 0."""
-    whole = spark.read.option("wholetext", "true").text(path)
+    whole = spark.read.text(path, wholetext=True)
     pieces = F.split(F.col("value"), LINE_BREAK)
     trimmed = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
     return whole.select(F.posexplode(trimmed).alias("line_no", "line"))
@@ -48,6 +49,11 @@ def read_stop_word_file(spark: SparkSession, path: str) -> DataFrame:
     return _entries(spark, path).select(F.col("entry").alias("word")).distinct()
 
 
+def read_catalog_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(ordinal, doc_name): the lines of a catalog whose names may hold spaces, numbered from 0."""
+    return _file_lines(spark, path).select(F.col("line_no").cast("long").alias("ordinal"), F.col("line").alias("doc_name"))
+
+
 def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
     """(ordinal, doc_name): catalog entries numbered from 0 in file order.
 
