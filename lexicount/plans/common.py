@@ -33,17 +33,18 @@ def words(
     columns: Sequence[str] = (),
     how: Cleaning | None = None,
     with_pos: bool = False,
+    table: str = "text_lines",
 ) -> DataFrame:
     """Kept word occurrences of the distinct lines, with ``keys`` kept."""
-    lines = read_lines(spark, root, "line", *columns)
+    lines = read_lines(spark, root, "line", *columns, table=table)
     return kept_words(lines, keys, how or cleaning(spark, root), with_pos=with_pos)
 
 
-def stored_counts(spark: SparkSession, root: str) -> DataFrame:
+def stored_counts(spark: SparkSession, root: str, table: str = "text_lines") -> DataFrame:
     """The frequency table written to the shared folder, for jobs that use it more than once: the text is cleaned once."""
-    return store(counts(spark, root), "counts")
+    return store(counts(spark, root, table=table), "counts")
 
 
-def counts(spark: SparkSession, root: str, how: Cleaning | None = None) -> DataFrame:
+def counts(spark: SparkSession, root: str, how: Cleaning | None = None, table: str = "text_lines") -> DataFrame:
     """The per-document frequency table (doc, word, cnt)."""
-    return count_words(words(spark, root, how=how), ["doc"])
+    return count_words(words(spark, root, how=how, table=table), ["doc"])

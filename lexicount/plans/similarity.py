@@ -1,103 +1,34 @@
-"""Near-duplicate documents by MinHash and locality-sensitive hashing.
-
-Each document's vocabulary (its set of distinct kept words) gets a MinHash
-signature of ``BANDS * ROWS`` values, computed as plain ``min`` aggregates of
-seeded 64-bit hashes.  Documents sharing all ``ROWS`` values of some band
-become candidate pairs; each candidate's Jaccard similarity is then
-computed exactly and kept when it reaches ``THRESHOLD``.
-
-With 20 bands of 5 rows, a pair with J >= 0.9 becomes a candidate with
-probability above 0.99999998; exact verification keeps every reported pair
-at J >= 0.8.  Documents with identical signatures and sizes are collapsed to
-one representative before banding, so a large family of copies does not
-make a bucket quadratic; its pairs are expanded only at the end, where they
-are part of the result.
-"""
+"""Pairs of documents whose vocabularies nearly coincide."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexicount.operators.set_similarity import equal_sets, similar_sets
 from lexicount.plans.common import stored_counts
-from lexicount.session import cut_lineage
+from lexicount.sinks.tables import store
 
-BANDS = 20
-ROWS = 5
 THRESHOLD = 0.8
 MIN_WORDS = 10
 
 
-def minhash_signatures(vocab: DataFrame, n_hashes: int) -> DataFrame:
-    """(doc, size, h0 .. h{n-1}): per document, the minimum of each seeded hash."""
-    return vocab.groupBy("doc").agg(
-        F.count(F.lit(1)).alias("size"),
-        *[F.min(F.xxhash64(F.lit(i), F.col("word"))).alias(f"h{i}") for i in range(n_hashes)],
-    )
-
-
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Pairs (doc_a < doc_b) of documents whose vocabularies nearly coincide."""
     return near_duplicate_pairs(stored_counts(spark, root).select("doc", "word"))
 
 
 def near_duplicate_pairs(vocab: DataFrame) -> DataFrame:
-    """Near-duplicate pairs of a (doc, word) table of distinct words per document."""
-    sig = minhash_signatures(vocab, BANDS * ROWS).where(F.col("size") >= MIN_WORDS)
-    hashes = [f"h{i}" for i in range(BANDS * ROWS)]
-    sig = cut_lineage(sig).withColumn("_sig", F.xxhash64("size", *hashes))
-    groups = sig.groupBy("_sig").agg(F.min("doc").alias("rep"))
-    members = sig.join(groups, "_sig").select("doc", "rep")
-    reps = sig.join(groups.select(F.col("rep").alias("doc")), "doc", "left_semi")
-
-    bands = reps.select(
-        "doc",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(b).alias("band"),
-                        F.xxhash64(*[F.col(f"h{b * ROWS + r}") for r in range(ROWS)]).alias("key"),
-                    )
-                    for b in range(BANDS)
-                ]
-            )
-        ).alias("_b"),
-    ).select("doc", "_b.band", "_b.key")
-    a, b = bands.alias("a"), bands.alias("b")
-    candidates = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-               & (F.col("a.doc") < F.col("b.doc")))
-        .select(F.col("a.doc").alias("doc_a"), F.col("b.doc").alias("doc_b"))
-        .distinct()
-    )
-
-    va, vb = vocab.alias("va"), vocab.alias("vb")
-    shared = (
-        candidates.join(va, F.col("va.doc") == F.col("doc_a"))
-        .join(vb, (F.col("vb.doc") == F.col("doc_b")) & (F.col("vb.word") == F.col("va.word")))
-        .groupBy("doc_a", "doc_b").agg(F.count(F.lit(1)).alias("inter"))
-    )
-    sizes = sig.select("doc", "size")
-    scored = (
-        shared.join(sizes.withColumnRenamed("doc", "doc_a").withColumnRenamed("size", "sa"), "doc_a")
-        .join(sizes.withColumnRenamed("doc", "doc_b").withColumnRenamed("size", "sb"), "doc_b")
-    )
-    jaccard = F.col("inter") / (F.col("sa") + F.col("sb") - F.col("inter"))
-    rep_pairs = scored.where(jaccard >= THRESHOLD).select("doc_a", "doc_b")
-
-    # Expand representatives to their members: pairs across two verified
-    # representatives, and pairs inside one group of identical signatures.
-    ma, mb = members.alias("ma"), members.alias("mb")
-    across = (
-        rep_pairs.join(ma, F.col("ma.rep") == F.col("doc_a"))
-        .join(mb, F.col("mb.rep") == F.col("doc_b"))
-        .select(F.col("ma.doc").alias("x"), F.col("mb.doc").alias("y"))
-    )
-    within = ma.join(mb, (F.col("ma.rep") == F.col("mb.rep")) & (F.col("ma.doc") < F.col("mb.doc"))).select(
-        F.col("ma.doc").alias("x"), F.col("mb.doc").alias("y")
-    )
-    pairs = across.unionByName(within)
-    return pairs.select(
-        F.least("x", "y").alias("doc_a"), F.greatest("x", "y").alias("doc_b")
-    ).distinct()
+    """All pairs with a Jaccard similarity of at least ``THRESHOLD`` in a (doc, word) table of distinct words.
+
+    Documents with fewer than ``MIN_WORDS`` words are not compared. One
+    document of each vocabulary is compared; the pairs of copies are only made
+    at the end, where they are part of the result.
+    """
+    groups = store(equal_sets(vocab).where(F.col("size") >= MIN_WORDS), "vocabularies")
+    firsts = vocab.join(groups.where("doc = first"), "doc", "left_semi")
+    links = similar_sets(firsts, firsts, THRESHOLD).where("left <= right").select("left", "right")
+    a = groups.select(F.col("doc").alias("a"), F.col("first").alias("left"))
+    b = groups.select(F.col("doc").alias("b"), F.col("first").alias("right"))
+    pairs = links.join(a, "left").join(b, "right").where((F.col("left") != F.col("right")) | (F.col("a") < F.col("b")))
+    return pairs.select(F.least("a", "b").alias("doc_a"), F.greatest("a", "b").alias("doc_b"))

@@ -83,8 +83,9 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "text_lines", TEXT_LINES_SCHEMA)
+def read_text_lines(spark: SparkSession, root: str, table: str = "text_lines") -> DataFrame:
+    """The delivered lines of ``text_lines``, or of another table with the same columns, such as ``revised_lines``."""
+    return read_table(spark, root, table, TEXT_LINES_SCHEMA)
 
 
 def distinct_lines(text_lines: DataFrame) -> DataFrame:
@@ -97,10 +98,10 @@ def distinct_lines(text_lines: DataFrame) -> DataFrame:
     return text_lines.dropDuplicates(["line_id"]).withColumn("doc", doc_name("file_path"))
 
 
-def read_lines(spark: SparkSession, root: str, *columns: str) -> DataFrame:
-    """Distinct lines of text_lines with ``doc`` and the requested columns."""
+def read_lines(spark: SparkSession, root: str, *columns: str, table: str = "text_lines") -> DataFrame:
+    """Distinct lines of a delivered table with ``doc`` and the requested columns."""
     cols = list(dict.fromkeys(["line_id", "file_path", *columns]))
-    return distinct_lines(read_text_lines(spark, root).select(*cols))
+    return distinct_lines(read_text_lines(spark, root, table).select(*cols))
 
 
 def read_skip_patterns(spark: SparkSession, root: str) -> list[str]:
