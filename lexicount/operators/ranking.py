@@ -13,11 +13,21 @@ from pyspark.sql import functions as F
 
 from lexicount.session import cut_lineage
 
+# Scores that agree in so many significant digits are ordered as ties.
+SCORE_DIGITS = 9
+
+
 def frequency_order() -> list[Column]:
     """Count descending, then word ascending."""
     return [F.desc("cnt"), F.asc("word")]
 
 
+def without_noise(score: str) -> Column:
+    """A score to order by: scores that differ only by floating-point noise become equal, so the next column decides."""
+    magnitude = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(score))))
+    return F.when(F.col(score) == 0, F.lit(0.0)).otherwise(F.round(F.col(score) / magnitude, SCORE_DIGITS) * magnitude)
+
+
 def _order(order: Sequence[Column | str] | None) -> list[Column | str]:
     return list(order) if order is not None else frequency_order()
 

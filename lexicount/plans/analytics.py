@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicount.operators.frequency import count_words
-from lexicount.operators.ranking import number_rows, top_k
+from lexicount.operators.ranking import number_rows, top_k, without_noise
 from lexicount.plans.common import counts, stored_counts, words
 from lexicount.plans.rankings import with_document_count
 from lexicount.session import cut_lineage
 
-# Scores closer than this (relative) are ordered as ties.
-SCORE_DIGITS = 9
-
 
 def tfidf_keywords_per_document(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Each document's k words by cnt * ln(D / df), D documents, df documents holding the word."""
@@ -21,14 +18,7 @@ def tfidf_keywords_per_document(spark: SparkSession, root: str, k: int = 10) ->
     df = c.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
     scored = with_document_count(c.join(df, "word"), c)
     scored = scored.withColumn("score", F.col("cnt") * F.log(F.col("_d") / F.col("_df")))
-    # Order on the score rounded to SCORE_DIGITS significant digits, so values
-    # that differ only by floating-point noise fall back to cnt, then word.
-    magnitude = F.floor(F.log10(F.abs("score")))
-    key = F.when(F.col("score") == 0, F.lit(0.0)).otherwise(
-        F.round(F.col("score") / F.pow(F.lit(10.0), magnitude), SCORE_DIGITS)
-        * F.pow(F.lit(10.0), magnitude)
-    )
-    scored = scored.withColumn("_key", key)
+    scored = scored.withColumn("_key", without_noise("score"))
     ranked = top_k(scored, ["doc"], k, [F.desc("_key"), F.desc("cnt"), F.asc("word")])
     return ranked.select("doc", "rank", "word", "cnt", "score")
 
@@ -73,26 +63,14 @@ def approx_distinct_words_corpus(spark: SparkSession, root: str) -> DataFrame:
     return occ.agg(F.approx_count_distinct("word", rsd=0.004).cast("long").alias("approx_distinct_words"))
 
 
-# Per document, HyperLogLog++ with 1% standard error; documents whose
-# estimate is at most this are counted exactly instead, which is cheap
-# because their vocabularies are small.
-EXACT_BELOW = 1_000
+# A theta sketch of 2 ** 14 hashes is exact up to that many words and about 1% off beyond.
+SKETCH_SIZE = 14
 
 
 def approx_vocabulary_size_per_document(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct kept words per document; exact for small vocabularies."""
-    occ = words(spark, root)
-    est = occ.groupBy("doc").agg(F.approx_count_distinct("word", rsd=0.01).alias("_est"))
-    est = cut_lineage(est)
-    small = est.where(F.col("_est") <= EXACT_BELOW).select("doc")
-    exact = (
-        occ.join(small, "doc", "left_semi").select("doc", "word").distinct()
-        .groupBy("doc").agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    out = est.join(exact, "doc", "left")
-    return out.select(
-        "doc", F.coalesce("_exact", "_est").cast("long").alias("approx_distinct_words")
-    )
+    sketches = words(spark, root).groupBy("doc").agg(F.theta_sketch_agg("word", SKETCH_SIZE).alias("sketch"))
+    return sketches.select("doc", F.theta_sketch_estimate("sketch").cast("long").alias("approx_distinct_words"))
 
 
 def word_cooccurrence_in_lines(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
