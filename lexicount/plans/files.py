@@ -14,7 +14,7 @@ from lexicount.plans.common import DEFAULT_K
 from lexicount.plans.rankings import catalog_positions
 from lexicount.sinks import text
 from lexicount.sources.files import read_text_files
-from lexicount.sources.side_inputs import read_pattern_files, read_stop_word_file
+from lexicount.sources.side_inputs import read_catalog_lines, read_pattern_files, read_stop_word_file
 
 
 def count_text_files(spark: SparkSession, folder: str, how: Cleaning) -> DataFrame:
@@ -54,3 +54,22 @@ def report_text_files(
     else:
         ranked = ranked.join(catalog_positions(catalog), "doc", "left")
     return ranked.select("doc", "ordinal", "rank", "word", "cnt")
+
+
+def text_folder_to_reports(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    stop_word_file: str,
+    pattern_files: Sequence[str] = (),
+    catalog_file: str | None = None,
+    k: int = DEFAULT_K,
+) -> DataFrame:
+    """From paths alone to the written reports of ``report_text_files``; returns the lines of the documents' reports.
+
+    Rows: doc, ordinal (the first line of the catalog that is exactly the
+    document's name, from 0; null if none is), line_no, line.
+    """
+    catalog = read_catalog_lines(spark, catalog_file) if catalog_file else None
+    ranked = report_text_files(spark, folder, target, stop_word_file, pattern_files, catalog, k=k)
+    return text.document_report(ranked, "ordinal")

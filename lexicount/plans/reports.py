@@ -10,6 +10,7 @@ from lexicount.plans.rankings import build_inverted_index, top_words_corpus, top
 from lexicount.session import fresh_folder
 from lexicount.sinks import text
 from lexicount.sinks.tables import store
+from lexicount.sinks.versions import last_version, new_version
 
 
 def store_frequency_table(spark: SparkSession, root: str, path: str) -> int:
@@ -19,11 +20,15 @@ def store_frequency_table(spark: SparkSession, root: str, path: str) -> int:
     return obs.get["kept_tokens"]
 
 
-def build_frequency_table(spark: SparkSession, root: str) -> DataFrame:
-    """Store the complete per-document frequency table as text and read it back."""
-    path = fresh_folder(spark, "frequency_table")
-    store_frequency_table(spark, root, path)
-    return text.read_counts(spark, path)
+def build_frequency_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Store the complete per-document frequency table as text and read it back.
+
+    The table is kept at ``path``, by default in a new shared folder; a rerun
+    replaces it with a new version.
+    """
+    path = path or fresh_folder(spark, "frequency_table")
+    store_frequency_table(spark, root, new_version(spark, path))
+    return text.read_counts(spark, last_version(spark, path))
 
 
 def stored_top_words_per_document(spark: SparkSession, root: str) -> DataFrame:

@@ -62,13 +62,12 @@ def _ranked_line() -> F.Column:
     return F.format_string("%d %s\t%d", F.col("rank"), F.col("word"), F.col("cnt"))
 
 
-def document_report(ranked: DataFrame) -> DataFrame:
-    """(doc, line_no, line): a '<doc>:\\t0' header, then '<rank> <word>\\t<cnt>' lines."""
-    header = ranked.where(F.col("rank") == 1).select(
-        "doc", F.lit(0).cast("long").alias("line_no"), F.concat("doc", F.lit(":\t0")).alias("line")
-    )
-    body = ranked.select("doc", F.col("rank").cast("long").alias("line_no"), _ranked_line().alias("line"))
-    return header.unionByName(body)
+def document_report(ranked: DataFrame, *columns: str) -> DataFrame:
+    """(doc, columns..., line_no, line): a '<doc>:\\t0' header, then '<rank> <word>\\t<cnt>' lines; ``columns`` are a document's own."""
+    line = lambda number, text: F.struct(number.cast("long").alias("line_no"), text.alias("line"))
+    own = line(F.col("rank"), _ranked_line())
+    header = line(F.lit(0), F.concat("doc", F.lit(":\t0")))
+    return ranked.select("doc", *columns, F.inline(F.when(F.col("rank") == 1, F.array(header, own)).otherwise(F.array(own))))
 
 
 def corpus_report(ranked: DataFrame, title: str = CORPUS_REPORT_TITLE) -> DataFrame:

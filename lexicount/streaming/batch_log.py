@@ -77,12 +77,6 @@ class BatchLog:
         )
         return picked.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
 
-    def summed(self, spark: SparkSession, schema: T.StructType, keys: list[str]) -> DataFrame:
-        """Per key, the sum of every batch's increments."""
-        values = [f.name for f in schema.fields if f.name not in keys]
-        df = self.read(spark, schema)
-        return df.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
-
 
 def _batch_of(path: str) -> int:
     return int(path.rsplit("batch=", 1)[1].split("/", 1)[0])

@@ -304,23 +304,24 @@ DAILY_SCHEMA = T.StructType(
 
 
 def start_daily_counts(lines: DataFrame, how: Cleaning, target: StreamTarget) -> StreamingQuery:
-    """Each micro-batch adds its counts per writing day; copies of a line count once, whatever batch they come in.
+    """Each micro-batch merges its counts per writing day into the stored day table; copies of a line count once, whatever batch they come in.
 
-    The increments are summed on read.
+    A batch writes the whole table anew from the one before it, so a batch
+    that is repeated after a stop gives the same table.
     """
     log = BatchLog(target.output)
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         once = batch.where(F.col("written_at").isNotNull()).withColumn("day", utc_day("written_at"))
         once = once.withColumn("_late", utc_day("arrived_at") > F.col("day"))
-        words = kept_words(once, ["day", "_late"], how)
-        inc = words.groupBy("day", "word").agg(
+        new = kept_words(once, ["day", "_late"], how).groupBy("day", "word").agg(
             F.count(F.lit(1)).alias("cnt"), F.count_if("_late").alias("late_cnt")
         )
-        log.write(inc, batch_id)
+        both = log.snapshot_before(batch.sparkSession, DAILY_SCHEMA, batch_id).unionByName(new)
+        log.write(both.groupBy("day", "word").agg(*(F.sum(c).alias(c) for c in ("cnt", "late_cnt"))), batch_id)
 
     return (
-        distinct_line_stream(lines).writeStream.foreachBatch(add_batch)
+        distinct_line_stream(lines).writeStream.foreachBatch(merge)
         .option("checkpointLocation", target.checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -328,5 +329,5 @@ def start_daily_counts(lines: DataFrame, how: Cleaning, target: StreamTarget) ->
 
 
 def daily_counts(spark: SparkSession, target: StreamTarget) -> DataFrame:
-    return BatchLog(target.output).summed(spark, DAILY_SCHEMA, ["day", "word"])
-
+    """The stored day table."""
+    return BatchLog(target.output).snapshot_before(spark, DAILY_SCHEMA)

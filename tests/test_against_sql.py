@@ -13,12 +13,16 @@ from lexicount.plans import (
     rankings_sql,
     reports,
     reports_sql,
+    search,
+    search_sql,
     shared_tables,
     shared_tables_sql,
     stages,
     stages_sql,
     tallies,
     tallies_sql,
+    trends,
+    trends_sql,
 )
 from oracle import compare
 
@@ -80,6 +84,8 @@ JOBS = [
     (analytics.tfidf_keywords_per_document, analytics_sql.TFIDF_KEYWORDS_PER_DOCUMENT_SQL),
     (analytics.top_bigrams_corpus, analytics_sql.TOP_BIGRAMS_CORPUS_SQL),
     (analytics.zipf_exponent_per_document, analytics_sql.ZIPF_EXPONENT_PER_DOCUMENT_SQL),
+    (search.search_documents, search_sql.SEARCH_DOCUMENTS_SQL),
+    (trends.trending_words_per_day, trends_sql.TRENDING_WORDS_PER_DAY_SQL),
     (analytics.word_cooccurrence_in_lines, analytics_sql.WORD_COOCCURRENCE_IN_LINES_SQL),
 ]
 

@@ -6,7 +6,7 @@ import os
 
 from helpers import stops
 from lexicount.operators.words import Cleaning
-from lexicount.plans.files import count_text_files, report_text_files
+from lexicount.plans.files import count_text_files, report_text_files, text_folder_to_reports
 from lexicount.sources.files import read_text_files
 from lexicount.sources.side_inputs import read_catalog_file
 
@@ -64,3 +64,17 @@ def test_reports_from_a_folder_and_side_input_files(spark, scratch):
     assert written("documents/doc=a.txt") == "a.txt:\t0\n1 river\t3\n2 stone\t2\n"
     assert written("documents/doc=b.txt") == "b.txt:\t0\n1 stone\t2\n2 river\t1\n"
     assert written("corpus") == "总计: \t0\n1 river\t4\n2 stone\t4\n"
+
+
+def test_from_paths_alone_to_report_lines(spark, scratch):
+    _write(f"{scratch}/in/a b.txt", b"river stone river\n")
+    _write(f"{scratch}/in/b.txt", b"upon stone\n")
+    _write(f"{scratch}/in/c.txt", b"on it\n")
+    _write(f"{scratch}/stops", b"upon \nThe\n")
+    _write(f"{scratch}/catalog", b"b\nc.txt\na b.txt\na b.txt\nlost.txt\n")
+    lines = [("a b.txt", 0, "a b.txt:\t0"), ("a b.txt", 1, "1 river\t2"), ("a b.txt", 2, "2 stone\t1"), ("b.txt", 0, "b.txt:\t0"), ("b.txt", 1, "1 stone\t1")]
+    for catalog, ordinals in ((f"{scratch}/catalog", {"a b.txt": 2}), (None, {})):
+        found = text_folder_to_reports(spark, f"{scratch}/in", f"{scratch}/out{catalog is None}", f"{scratch}/stops", catalog_file=catalog)
+        assert found.columns == ["doc", "ordinal", "line_no", "line"]
+        assert sorted((r.doc, r.line_no, r.line) for r in found.collect()) == lines
+        assert {r.doc: r.ordinal for r in found.collect() if r.ordinal is not None} == ordinals

@@ -5,6 +5,7 @@ import os
 
 import pytest
 from lexicount.sinks import text
+from lexicount.sinks.versions import last_version, new_version
 
 # Made-up values with characters that quoting or trimming could damage.
 TRICKY = [
@@ -63,9 +64,20 @@ def test_corpus_report_single_file(spark, scratch):
     assert lines[1] == "1 w001\t199" and lines[100] == "100 w100\t100" and lines[101] == ""
 
 
-def test_frequency_table_job_reads_back_what_it_counted(spark, data_dir):
+def test_frequency_table_job_reads_back_what_it_counted(spark, data_dir, scratch):
     from lexicount.plans import rankings, reports
 
     root = os.path.join(data_dir, "sf0.001")
-    stored = reports.build_frequency_table(spark, root)
-    assert sorted(stored.collect()) == sorted(rankings.frequency_table(spark, root).collect())
+    expected = sorted(rankings.frequency_table(spark, root).collect())
+    for _ in range(2):  # a rerun on the same path replaces the table
+        assert sorted(reports.build_frequency_table(spark, root, f"{scratch}/table").collect()) == expected
+
+
+def test_an_unfinished_version_is_passed_over(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        last_version(spark, f"{scratch}/table")
+    spark.range(3).write.parquet(new_version(spark, f"{scratch}/table"))
+    os.makedirs(new_version(spark, f"{scratch}/table"))
+    assert last_version(spark, f"{scratch}/table").endswith("version-00000001")
+    spark.range(4).write.parquet(new_version(spark, f"{scratch}/table"))
+    assert spark.read.parquet(last_version(spark, f"{scratch}/table")).count() == 4

@@ -82,7 +82,23 @@ def test_replayed_batch_is_read_once(spark, scratch):
     schema = df.schema
     assert log.read(spark, schema).count() == 2
     assert log.latest(spark, schema, ["word"]).collect()[0].cnt == 5
-    assert log.summed(spark, schema, ["word"]).collect()[0].cnt == 7
+    assert log.snapshot_before(spark, schema).collect()[0].cnt == 5
+
+
+def test_late_lines_correct_earlier_days_across_a_restart(spark, scratch):
+    how = Cleaning((r"[\p{Punct}]",), stops(spark))
+    src = os.path.join(scratch, "src")
+    target = StreamTarget(os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    # Line 1 comes again after the restart; line 3 arrives a day late.
+    days = [
+        [_row(1, "/c/a.txt", "river moon", 1, 1.1), _row(2, "/c/a.txt", "river", 2, 2.1)],
+        [_row(1, "/c/a.txt", "river moon", 1, 1.1), _row(3, "/c/b.txt", "river sea", 5, 30), _row(4, "/c/b.txt", "sea", 26, 30)],
+    ]
+    for i, rows in enumerate(days):
+        _stage(spark, src, [rows], i)
+        jobs.run(jobs.start_daily_counts(_stream(spark, src), how, target))
+    got = {(r.day.day, r.word): (r.cnt, r.late_cnt) for r in jobs.daily_counts(spark, target).collect()}
+    assert got == {(1, "river"): (3, 1), (1, "moon"): (1, 0), (1, "sea"): (1, 1), (2, "sea"): (1, 0)}
 
 
 def test_incremental_top_k_equals_full_ranking(spark):
