@@ -59,9 +59,9 @@ def match_revised_documents(spark: SparkSession, root: str) -> DataFrame:
     originals = store(find_originals(new, old), "originals")
     changes = store(word_changes(new, old, originals), "word_changes")
     numbers = changes.groupBy("revised_doc").agg(
-        F.count_if("old_cnt = 0").alias("words_added"),
-        F.count_if("new_cnt = 0").alias("words_dropped"),
-        F.count_if("old_cnt > 0 and new_cnt > 0").alias("words_changed"),
+        F.count_if(F.col("old_cnt") == 0).alias("words_added"),
+        F.count_if(F.col("new_cnt") == 0).alias("words_dropped"),
+        F.count_if((F.col("old_cnt") > 0) & (F.col("new_cnt") > 0)).alias("words_changed"),
     )
     every = new.select(F.col("doc").alias("revised_doc")).distinct().join(originals, "revised_doc", "left").join(numbers, "revised_doc", "left")
     number = lambda c: F.when(F.col("original").isNotNull(), F.coalesce(c, F.lit(0))).alias(c)
@@ -95,5 +95,5 @@ def apply_revised_delivery(spark: SparkSession, root: str, path: str | None = No
     zero = F.lit(0).cast("long")
     rows = before.select("word", F.col("cnt").alias("b"), zero.alias("a")).unionByName(after.select("word", zero.alias("b"), F.col("cnt").alias("a")))
     return rows.groupBy("word").agg(
-        F.sum("b").alias("cnt_before"), F.sum("a").alias("cnt_after"), F.count_if("b > 0").alias("docs_before"), F.count_if("a > 0").alias("docs_after")
+        F.sum("b").alias("cnt_before"), F.sum("a").alias("cnt_after"), F.count_if(F.col("b") > 0).alias("docs_before"), F.count_if(F.col("a") > 0).alias("docs_after")
     )

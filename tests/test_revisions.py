@@ -1,9 +1,19 @@
 """Originals of revised documents and updated corpora against comparisons of all pairs. All documents are made up for these tests."""
 
+import os
 import random
+from collections import Counter
 
 from lexicount.operators.set_similarity import similar_sets
-from lexicount.plans.revisions import apply_delivery, find_originals, update_count_store, word_changes
+from lexicount.plans.common import counts
+from lexicount.plans.revisions import (
+    apply_delivery,
+    apply_revised_delivery,
+    find_originals,
+    match_revised_documents,
+    update_count_store,
+    word_changes,
+)
 
 COUNTS = "doc string, word string, cnt long"
 
@@ -64,3 +74,25 @@ def test_a_delivery_replaces_what_it_revises_once(spark, scratch):
     for number in (2, 3):
         update_count_store(spark, table(spark, new), scratch)
         assert sorted(map(tuple, spark.read.parquet(f"{scratch}/version-{number:08}").collect())) == expected
+
+
+def test_jobs_on_delivered_lines(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    old, new = {}, {}
+    for docs, name in ((old, "text_lines"), (new, "revised_lines")):
+        for r in counts(spark, root, table=name).collect():
+            docs.setdefault(r.doc, {})[r.word] = r.cnt
+    expected = set()
+    for a, words in new.items():
+        j, b = min((-jaccard(words, old[b]), b) for b in old)
+        pairs = [(old[b].get(w, 0), words.get(w, 0)) for w in words.keys() | old[b].keys()]
+        numbers = (sum(x == 0 for x, _ in pairs), sum(y == 0 for _, y in pairs), sum(x != y and x * y > 0 for x, y in pairs))
+        expected.add((a, b, -j, *numbers) if -j >= 0.7 else (a, *[None] * 5))
+    assert set(map(tuple, match_revised_documents(spark, root).collect())) == expected
+    assert len({e[1] for e in expected}) > 2
+    kept = {b: words for b, words in old.items() if b not in new and all(jaccard(w, words) < 0.7 for w in new.values())}
+    total = lambda docs: sum(map(Counter, docs.values()), Counter())
+    held = lambda docs: Counter(w for words in docs.values() for w in words)
+    numbers = [total(old), total(kept | new), held(old), held(kept | new)]
+    rows = apply_revised_delivery(spark, root).collect()
+    assert {r[0]: tuple(r[1:]) for r in rows} == {w: tuple(n[w] for n in numbers) for w in numbers[0].keys() | numbers[1].keys()}
