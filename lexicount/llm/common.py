@@ -14,7 +14,8 @@ from lexicount.sources.tables import read_documents
 
 __all__ = ["bounded_sample", "fold", "read_documents", "read_labels", "stored", "text_function"]
 
-BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXTS_AT_ONCE = 8 << 20
 LABELS_SCHEMA = T.StructType(
     [T.StructField("doc_id", T.LongType()), T.StructField("quality", T.IntegerType()), T.StructField("toxic", T.IntegerType())]
 )
@@ -37,13 +38,14 @@ def fold(doc_id: str | Column, folds: int) -> Column:
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Let Spark hand texts to Python by the thousand, unless the session has a number of its own.
+    """Let Spark hand texts to Python by eight megabytes at most, or fewer if the session says so.
 
-    Spark's default of 10,000 rows takes hundreds of megabytes in every worker
-    and as much beside the executor's heap when the rows are whole documents.
+    Spark's default takes hundreds of megabytes in every worker and beside the
+    executor's heap when the rows are whole documents. Rows without texts are
+    small, so their batches stay as they are.
     """
-    if spark.conf.get(BATCH_ROWS, None) is None:
-        spark.conf.set(BATCH_ROWS, 1000)
+    if int(spark.conf.get(BATCH_BYTES).removesuffix("b")) > TEXTS_AT_ONCE:
+        spark.conf.set(BATCH_BYTES, TEXTS_AT_ONCE)
 
 
 def text_function(function: Callable[[list[bytes | None]], pa.Array], returns: T.DataType | str):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.llm.common import read_documents, stored
+from lexicount.llm.common import bound_batches, read_documents, stored
 from lexicount.llm.token_ids import text_encoder
 from lexicount.session import fresh_folder
 
@@ -114,45 +114,63 @@ def _grouped(sizes: Iterable[int]) -> Iterator[slice]:
     yield slice(start, None)
 
 
+def ids_in(data: list[bytes], n_tokens: int) -> np.ndarray:
+    """The ids of several documents as numbers; ``n_tokens`` in all tells their width."""
+    data = b"".join(data)
+    return np.frombuffer(data, dtype="<u4" if len(data) == 4 * n_tokens else "<u2")
+
+
 def token_ids(docs: DataFrame, tokenizer: str, keeps_space: bool = True, end_id: int = END_ID) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit) of every text, with ``end_id`` last; a null text has only that."""
+    """``doc_id``, ``n_tokens`` and ``ids`` of every text, with ``end_id`` last; a null text has only that.
+
+    Ids are little-endian unsigned integers of 16 bits, or 32 for vocabularies
+    that need them. ``seen`` holds, in some rows only, how often each id occurs
+    in the rows around it; together they cover all rows once.
+    """
+    bound_batches(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(tokenizer, keeps_space), np.array([end_id], dtype="<u4").tobytes()
+        encoder = text_encoder(tokenizer, keeps_space)
+        end = np.array([end_id], dtype=encoder.kind).tobytes()
         for batch in batches:
-            ids = [i + end for i in encoder.encode(batch.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
+            if batch.num_rows:
+                ids = [i + end for i in encoder.encode(batch.column("text").to_pylist())]
+                sizes = [len(i) // len(end) for i in ids]
+                seen = np.bincount(ids_in(ids, sum(sizes)))
+                pairs = np.stack((np.flatnonzero(seen), seen[seen > 0])).astype("<i8").tobytes()
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array([pairs] + [None] * (len(ids) - 1), pa.binary())], ["doc_id", "n_tokens", "ids", "seen"])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, n_tokens long, ids binary, seen binary")
 
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, dtype=np.int64)
     for batch in batches:
-        for ids in batch.column("ids").to_pylist():
-            own = np.bincount(np.frombuffer(ids, dtype="<u4"), minlength=len(counts))
+        for pairs in batch.column("seen").to_pylist():
+            ids, n = np.frombuffer(pairs, dtype="<i8").reshape(2, -1)
+            own = np.bincount(ids, n, minlength=len(counts)).astype(np.int64)
             own[: len(counts)] += counts
             counts = own
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(counts[seen], pa.int64())], ["id", "n"])
+    ids = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(counts[ids], pa.int64())], ["id", "n"])
 
 
-def write_token_files(tokens: DataFrame, folder: str) -> None:
-    """Write ``doc_id``, ``n_tokens`` and ``ids`` as coded files under ``folder``, which must be new.
+def write_token_files(tokens: DataFrame, folder: str, ids_per_file: int = IDS_PER_FILE) -> None:
+    """Write the rows of ``token_ids`` as coded files under ``folder``, which must be new.
 
     Files and rows ascend by document id, nulls first; rows that share an id
     are ordered by their contents. ``tokens`` is read several times.
     """
     spark = tokens.sparkSession
-    counts = tokens.mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()  # a row for each id of the vocabulary at most
+    counts = tokens.select("seen").where(F.col("seen").isNotNull()).mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()  # a row for each id of the vocabulary at most
     symbols, lengths = counts["id"].to_numpy(dtype=np.int64), code_lengths(counts["n"].to_numpy(dtype=np.int64))
     spark.createDataFrame(list(zip(symbols.tolist(), lengths.tolist(), strict=True)), "id long, length long").coalesce(1).write.parquet(f"{folder}/code")
 
-    parts = int(counts["n"].sum()) // IDS_PER_FILE + 1
+    parts = int(counts["n"].sum()) // ids_per_file + 1
     bounds = tokens.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5])).first()[0] or []
-    part = F.coalesce(F.size(F.filter(F.array(*map(F.lit, bounds[: parts - 1])), lambda b: b < F.col("doc_id"))), F.lit(0)) if parts > 1 else F.lit(0)
-    part = F.when(F.col("doc_id").isNull(), 0).otherwise(part)
-    sizes = {r["part"]: r["n"] for r in tokens.groupBy(part.alias("part")).agg(F.sum("n_tokens").alias("n")).collect()}
+    bounds = np.array(bounds[: parts - 1], dtype=np.int64)
+    number_of = F.arrow_udf(lambda ids: pa.array(np.searchsorted(bounds, ids.fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)), pa.int32()), "int")
+    sizes = {r["part"]: r["n"] for r in tokens.groupBy(number_of("doc_id").alias("part")).agg(F.sum("n_tokens").alias("n")).collect()}
     before = np.concatenate(([0], np.cumsum([sizes.get(i, 0) for i in range(parts)]))).tolist()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +179,7 @@ def write_token_files(tokens: DataFrame, folder: str) -> None:
             sizes = batch.column("n_tokens").to_numpy()
             for some in _grouped(sizes.tolist()):
                 rows = batch.slice(some.start, None if some.stop is None else some.stop - some.start)
-                bits, offsets = code.encode(np.frombuffer(b"".join(rows.column("ids").to_pylist()), dtype="<u4"), sizes[some])
+                bits, offsets = code.encode(ids_in(rows.column("ids").to_pylist(), int(sizes[some].sum())), sizes[some])
                 yield pa.RecordBatch.from_arrays([rows.column("part"), rows.column("doc_id"), rows.column("n_tokens"), pa.array(offsets, pa.list_(pa.int64())), pa.array(bits, pa.binary())], ["part", "doc_id", "n_tokens", "offsets", "bits"])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,13 +191,13 @@ def write_token_files(tokens: DataFrame, folder: str) -> None:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ends - batch.column("n_tokens").to_numpy()), *batch.columns[2:]], ["doc_id", "start", "n_tokens", "offsets", "bits"])
                 start = int(ends[-1])
 
-    coded = tokens.select(part.cast("int").alias("part"), "doc_id", "n_tokens", "ids").mapInArrow(encode, "part int, doc_id long, n_tokens long, offsets array<long>, bits binary")
+    coded = tokens.select(number_of("doc_id").alias("part"), "doc_id", "n_tokens", "ids").mapInArrow(encode, "part int, doc_id long, n_tokens long, offsets array<long>, bits binary")
     ordered = coded.repartitionById(parts, F.col("part")).sortWithinPartitions("doc_id", "n_tokens", "bits")
     ordered.mapInArrow(number, "doc_id long, start long, n_tokens long, offsets array<long>, bits binary").write.parquet(f"{folder}/documents")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of ``write_token_files``: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids``."""
+    """The documents of ``write_token_files``: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids`` (little-endian unsigned 32-bit integers)."""
     rows = spark.read.schema("id long, length long").parquet(f"{folder}/code").collect()
     symbols, lengths = (np.array([r[i] for r in rows], dtype=np.int64) for i in range(2))
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexicount.llm.common import read_documents, stored
+from lexicount.llm.common import bound_batches, read_documents, stored
 from lexicount.llm.token_ids import text_encoder
 
 SEQUENCE = 2048
@@ -135,9 +135,10 @@ def make_plan(counts: dict[int, int], room: int, most_padding: float = MOST_PADD
 
 def cut_documents(docs: DataFrame, tokenizer: str, keeps_space: bool = False, end_id: int = END_ID, sequence: int = SEQUENCE) -> DataFrame:
     """The ids of every text, ``end_id`` last, in pieces of ``sequence`` ids and a shorter last one; a null text counts as empty."""
+    bound_batches(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(tokenizer, keeps_space), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = text_encoder(tokenizer, keeps_space, "<u4"), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist()), strict=True):

@@ -26,7 +26,10 @@ SHINGLE = 4
 MOST_BITS = 4
 SEED = 42
 SHARD = 2048
-SAMPLE = 1 << 16
+# The trees' upper levels are grown from one in 4096 fingerprints, within these limits.
+SAMPLE_PART = 12
+SAMPLE = (1 << 16, 1 << 20)
+PLACED_AT_ONCE = 1 << 18
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 _PLACES = np.arange(8) * 256
 
@@ -107,26 +110,41 @@ def link_close(prints: np.ndarray, mask: np.uint64, near: int, most_bits: int) -
     return roots
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The fingerprints of several batches together, as placing few takes nearly as long as placing many."""
+    held = []
+    for batch in batches:
+        held.append(batch.column("fingerprint").to_numpy().view(np.uint64))
+        if sum(map(len, held)) >= PLACED_AT_ONCE:
+            yield np.concatenate(held)
+            held = []
+    if sum(map(len, held)):
+        yield np.concatenate(held)
+
+
 def close_groups(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """``node`` and ``root`` for every distinct long in ``fingerprint`` that is linked with a smaller one.
 
-    The trees' upper levels are grown from about ``SAMPLE`` fingerprints; every
+    The trees' upper levels are grown from a sample of bounded size; every
     fingerprint is placed in them, and shards that are still too large are
     split further where they are searched.
     """
     n = prints.count()
-    drawn = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 30)) < min(1.0, SAMPLE / max(1, n)) * (1 << 30))
+    size = min(max(n >> SAMPLE_PART, SAMPLE[0]), SAMPLE[1])
+    drawn = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 30)) < min(1.0, size / max(1, n)) * (1 << 30))
     sample = np.sort(drawn.toPandas()["fingerprint"].to_numpy(dtype=np.int64)).view(np.uint64)
     sample = np.random.default_rng(SEED).permutation(sample)
     masks, near = parts_of(most_bits)
     trees = [grow(sample, mask, near, SHARD * len(sample) / max(1, n)) for mask in masks]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = batch.column("fingerprint").to_numpy().view(np.uint64)
+        for own in _gathered(batches):
             for part, (mask, tree) in enumerate(zip(masks, trees, strict=True)):
-                for shard, at in shards(own, np.arange(len(own)), tree, mask, near):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), part, dtype=np.int32)), pa.array([str(shard)] * len(at), pa.string()), pa.array(own[at].view(np.int64))], ["part", "shard", "fingerprint"])
+                found = [(shard, at) for shard, at in shards(own, np.arange(len(own)), tree, mask, near) if len(at)]
+                at = np.concatenate([at for _, at in found])
+                names = np.repeat(np.arange(len(found), dtype=np.int32), [len(at) for _, at in found])
+                names = pa.DictionaryArray.from_arrays(names, pa.array([str(shard) for shard, _ in found])).dictionary_decode()
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), part, dtype=np.int32)), names, pa.array(own[at].view(np.int64))], ["part", "shard", "fingerprint"])
 
     def link(table: pa.Table) -> pa.Table:
         own = np.sort(table.column("fingerprint").to_numpy())
@@ -134,7 +152,8 @@ def close_groups(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
         linked = np.flatnonzero(roots != np.arange(len(own)))
         return pa.table({"a": own[linked], "b": own[roots[linked]]})
 
-    placed = prints.select("fingerprint").mapInArrow(place, "part int, shard string, fingerprint long")
+    tasks = max(prints.sparkSession.sparkContext.defaultParallelism, n >> 20)  # the table of distinct fingerprints may lie in few files
+    placed = prints.select("fingerprint").repartition(tasks).mapInArrow(place, "part int, shard string, fingerprint long")
     return connected_components(placed.groupBy("part", "shard").applyInArrow(link, "a long, b long"))
 
 

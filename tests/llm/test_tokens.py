@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from lexicount.llm.huffman_tokens import Code, code_lengths, encode_documents
+from lexicount.llm.huffman_tokens import Code, code_lengths, encode_documents, read_token_files, token_ids, write_token_files
 from lexicount.llm.packing import make_plan, pack_documents
+from lexicount.llm.token_ids import TextEncoder
 
 
 def ids_of(documents, name, end):
@@ -27,6 +28,27 @@ def test_files_give_back_every_id(spark, root, documents):
     assert not rows
 
 
+def test_many_files_keep_the_order(spark, root, documents, tmp_path):
+    name = "byte_bpe_50k.json"
+    tokens = token_ids(spark.read.parquet(f"{root}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], name)).persist()
+    write_token_files(tokens, f"{tmp_path}/files", ids_per_file=2000)
+    assert len(list(tmp_path.glob("files/documents/part-*.parquet"))) > 10
+    start, rows = 0, {r.doc_id: r for r in read_token_files(spark, f"{tmp_path}/files").collect()}
+    for doc_id, ids in sorted(ids_of(documents, name, 2).items()):
+        assert (rows[doc_id].start, bytes(rows[doc_id].ids)) == (start, ids.tobytes())
+        start += len(ids)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_remembered_words_give_the_ids_of_the_library(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    tokenizer, encoder = Tokenizer.from_file(path), TextEncoder(path, name.startswith("byte"))
+    tokenizer.encode_special_tokens = True
+    texts = ["İstanbul ΟΔΟΣ, straße ＡＢＣ ǅ ñ n\u0303 café don't we'll 12ab a.b ...", "Ab. Cd!!\nEf: \ngh", "x.\n\ny", "<|endoftext|> <|endoftext|>.", ".a ., ,", "", " a", "a ", "ŉ ﬁ ß ẞ, ª º ʰ", "한국어 あ! เกม 🙂,", "a\tb\xa0c", "\x01 a \x01"]
+    for text in texts * 2:
+        assert np.frombuffer(next(encoder.encode([text])), dtype=encoder.kind).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("symbols", [1, 2, 3, 700])
 def test_code_round_trip(symbols):
     rng = np.random.default_rng(symbols)
