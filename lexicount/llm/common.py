@@ -15,7 +15,7 @@ from lexicount.sources.tables import read_documents
 __all__ = ["bounded_sample", "fold", "read_documents", "read_labels", "stored", "text_function"]
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-TEXTS_AT_ONCE = 8 << 20
+TEXTS_AT_ONCE = 4 << 20
 LABELS_SCHEMA = T.StructType(
     [T.StructField("doc_id", T.LongType()), T.StructField("quality", T.IntegerType()), T.StructField("toxic", T.IntegerType())]
 )
@@ -38,7 +38,7 @@ def fold(doc_id: str | Column, folds: int) -> Column:
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Let Spark hand texts to Python by eight megabytes at most, or fewer if the session says so.
+    """Let Spark hand texts to Python by four megabytes at most, or fewer if the session says so.
 
     Spark's default takes hundreds of megabytes in every worker and beside the
     executor's heap when the rows are whole documents. Rows without texts are

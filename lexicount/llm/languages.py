@@ -81,6 +81,8 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", documents_per_language
 
     About ``documents_per_language`` documents of each language are read
     (all, where there are fewer); rows without text or language are not.
+    N-grams that a language has fewer than ``LEAST_COUNT`` times in them say
+    nothing about it and are left out.
     What reaches the driver is the filter itself, at most ``SLOTS`` rows for
     every eight languages.
     """

@@ -19,17 +19,22 @@ from pyspark.sql import functions as F
 
 from lexicount.llm.common import read_documents
 
-# Sentences of licences and of their longer notices.
+# Sentences of licences and of their longer notices. Three dots stand for up to ``LONGEST_GAP`` words, such as a name.
 SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    "zlib-origin": "The origin of this software must not be misrepresented; you must not claim that you wrote the original software.",
     "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-names": "Neither the name of ... nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-author": "The name of ... may not be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement: ...",
     "gpl-grant-2": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "gpl-grant-3": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl-only-2": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; version 2 of the License.",
@@ -47,12 +52,17 @@ SENTENCES = {
 }
 # Licences by SPDX identifier and the sentences that show them, in order. Where several fit, the first counts.
 RULES = (
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names")),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-author")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-author")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-notice")),
     ("Apache-2.0", ("apache-grant", "apache-copy")),
     ("Apache-2.0", ("apache-grant",)),
     ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-and",)),
+    ("Zlib", ("zlib-grant", "zlib-origin")),
     ("GPL-2.0-or-later", ("gpl-grant-2",)),
     ("GPL-3.0-or-later", ("gpl-grant-3",)),
     ("GPL-2.0-only", ("gpl-only-2",)),
@@ -100,11 +110,13 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": ("attribution noncommercial noderivatives", "attribution noncommercial noderivs", "attribution non commercial no derivatives"),
 }
 OTHERS_BETWEEN = 2
+LONGEST_GAP = 15
 # Most known sentences have one of these, so other texts need not be split.
 _HINT = re.compile(r"licen[sc]e|permi(?:tted|ssion)|redistribut|public\s+domain|(?:released|distributed|published|available|provided)\s+under", re.IGNORECASE)
 _SIGNS = re.compile(r"[^\w.]+|\.(?!\d)|_")
 # A number after a full stop belongs to the sentence ("v. 2.0"), unless it numbers an entry of a list.
-_END = re.compile(r"(?<=[.!?])\s+(?!\d(?!\d?[.)]\s))|(?<=:)\s*\n|\n\s*\n|$")
+# Neither does a name's "Inc." end one if it goes on in lower case.
+_END = re.compile(r"(?<=[.!?])(?!(?:(?<=Inc\.)|(?<=Ltd\.)|(?<=Corp\.)|(?<=Co\.)|(?<= [A-Z]\.))\s+[a-z])\s+(?!\d(?!\d?[.)]\s))|(?<=:)\s*\n|\n\s*\n|$")
 _ENTRY = re.compile(r"\s*\(?(?:\d{1,2}|[a-z])[.)]\s+")
 _NOTICE = re.compile(
     r"(?:(?:this|the|all|our) (?:\w+ ){1,4}(?:is|are) |it is )?(?:(?:free|open source) software )?"
@@ -119,6 +131,11 @@ def normalised(sentence: str) -> str:
     return " ".join(_SIGNS.sub(" ", sentence.lower()).split())
 
 
+def _beginning(words: str) -> str:
+    """The first three words, by which sentences with gaps are looked up."""
+    return " ".join(words.split(" ", 3)[:3])
+
+
 def plain_name(name: str) -> str:
     """A licence's name without words like "version", and with versions like 2 for "v2.0"."""
     name = re.sub(r"(?<=\d)\+", " or later", name.lower())
@@ -149,10 +166,16 @@ class Catalog:
     rules: tuple[tuple[str, tuple[str, ...]], ...]
     names: Mapping[str, str]
     known: dict[str, str] = field(init=False, repr=False)
+    gapped: dict[str, list[tuple[re.Pattern, str]]] = field(init=False, repr=False)
     hint: re.Pattern = field(init=False, repr=False)
 
     def __post_init__(self):
-        object.__setattr__(self, "known", {normalised(text): name for name, text in self.sentences.items()})
+        object.__setattr__(self, "known", {normalised(text): name for name, text in self.sentences.items() if "..." not in text})
+        object.__setattr__(self, "gapped", {})
+        for name, text in self.sentences.items():
+            if "..." in text:
+                pattern = f"(?: \\S+){{0,{LONGEST_GAP}}} ".join(re.escape(normalised(part)) for part in text.split("...")).removesuffix(" ")
+                self.gapped.setdefault(_beginning(normalised(text)), []).append((re.compile(pattern), name))
         others = [r"[\W_]+".join(re.findall(r"[^\W_]+", text)[:3]) for text in self.sentences.values() if not _HINT.search(text)]
         object.__setattr__(self, "hint", re.compile("|".join((_HINT.pattern, *others)), re.IGNORECASE))
 
@@ -168,6 +191,9 @@ class Catalog:
         words = normalised(sentence)
         if words in self.known:
             return self.known[words]
+        for pattern, name in self.gapped.get(_beginning(words), ()):
+            if pattern.fullmatch(words):
+                return name
         notice = _NOTICE.fullmatch(normalised(re.sub(r"(?<=\d)\+", " or later", sentence)))
         spdx = self.names.get(plain_name(notice[1])) if notice else None
         return f"= {spdx}" if spdx else None

@@ -4,8 +4,10 @@ Each source gets a share of all words by its weight, up to a number of times
 its own size. The whole copies of its documents that this takes are certain.
 For the rest, documents are ranked by the odds of a random number over the odds
 of their inclusion probability, and taken in this order until the words are
-reached; documents that are too long for what is missing are passed over. Only
-DataFrame functions are used.
+reached; documents that are too long for what is missing are passed over. Short
+documents are included more often than long ones, which makes a mix of more
+different texts; the expected words are those that are missing. Only DataFrame
+functions are used.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from lexicount.llm.common import read_documents, stored
 WORD = "[^\\x20\\x09-\\x0D]+"
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
+# Words of a document that is neither favoured for being short nor put back for being long.
+MIDDLE_SIZE = 500
 RANGES = 4096
 DRAWS = 1 << 52
 RANK = "struct<value: double, doc_id: bigint, size: bigint>"
@@ -31,7 +35,7 @@ def n_words(text: str | Column) -> Column:
 
 
 def source_targets(sized: DataFrame, weights: Sequence[int] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
-    """A row for each source: source, source_size, target, whole (certain copies) and share (inclusion probability of one more).
+    """A row for each source: source, source_size, target, whole (certain copies), share (of its words to take once more) and lean (mean length score of its words).
 
     Sources in code-point order, null last, have ``weights`` in turn. Targets
     add up to the size of all sources. A target stops at ``most_copies`` times
@@ -40,10 +44,11 @@ def source_targets(sized: DataFrame, weights: Sequence[int] = WEIGHTS, most_copi
     and it is the highest of the levels reached by capping the sources one
     after another, lowest limit for its weight first.
     """
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * length_score()).alias("scores"))
+    lean = F.when(F.col("source_size") > 0, F.col("scores") / F.col("source_size")).otherwise(0.0)
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
     weight = F.element_at(F.array(*map(F.lit, weights)), (place - 1) % len(weights) + 1)
-    sources = sources.select("source", "source_size", weight.cast("double").alias("weight"), (F.col("source_size") * most_copies).alias("limit"))
+    sources = sources.select("source", "source_size", lean.alias("lean"), weight.cast("double").alias("weight"), (F.col("source_size") * most_copies).alias("limit"))
     order = Window.orderBy(F.col("limit") / F.col("weight"), F.asc_nulls_last("source"))
     capped = F.coalesce(F.sum("limit").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     others = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
@@ -51,14 +56,28 @@ def source_targets(sized: DataFrame, weights: Sequence[int] = WEIGHTS, most_copi
     leveled = sources.withColumn("level", (F.sum("source_size").over(everything) - capped) / others)
     leveled = leveled.withColumn("target", F.least(F.col("limit").cast("double"), F.max("level").over(everything) * F.col("weight")))
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    return leveled.select("source", "source_size", "target", F.floor(copies).alias("whole"), (copies - F.floor(copies)).alias("share"))
+    return leveled.select("source", "source_size", "target", F.floor(copies).alias("whole"), (copies - F.floor(copies)).alias("share"), "lean")
+
+
+def length_score() -> Column:
+    """From 0 for empty documents to 1 for endless ones."""
+    return F.col("size") / (F.col("size") + F.lit(float(MIDDLE_SIZE)))
+
+
+def inclusion() -> Column:
+    """Probability that a document is taken once more.
+
+    It differs from the source's share by a part that, weighted by words,
+    cancels out within the source, and that keeps it between 0 and 1.
+    """
+    return F.col("share") * (1 + (1 - F.col("share")) * (F.col("lean") - length_score()))
 
 
 def _ranked(sized: DataFrame, sources: DataFrame) -> DataFrame:
     """``sized`` with the columns of its source, its rank value from 0 to 1 and what it is ranked by."""
     joined = sized.join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     drawn = (F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(DRAWS)) + 0.5) / DRAWS
-    mine, other = drawn * (1 - F.col("share")), (1 - drawn) * F.col("share")
+    mine, other = drawn * (1 - inclusion()), (1 - drawn) * inclusion()
     ranked = joined.withColumn("value", mine / (mine + other))
     return ranked.withColumn("range", F.floor(F.col("value") * RANGES)).withColumn("rank", F.struct("value", F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "size"))
 
@@ -109,7 +128,7 @@ def _next_round(sized: DataFrame, sources: DataFrame) -> DataFrame:
     span = F.array(F.struct("after", "stop", F.col("missing").alias("most")))
     return stored(
         sources.select(
-            *("source", "source_size", "target", "whole", "share"),
+            *("source", "source_size", "target", "whole", "share", "lean"),
             (F.col("missing") - F.coalesce("until", "before", F.lit(0))).alias("missing"),
             F.col("stop").alias("after"),
             F.col("stop").isNotNull().alias("open"),

@@ -19,7 +19,8 @@ from functools import cache
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 700_000
+# Below two thirds of a power of two, where the table would double.
+REMEMBERED = 640_000
 # White space other than the blank and the line feed, and signs that only Python splits at.
 _ODD_SPACE = re.compile("[\\t\\x0b-\\r\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]")
 # Signs that are a word of their own behind letters.

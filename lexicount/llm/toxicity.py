@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.llm.common import bounded_sample, fold, read_documents, read_labels, text_function
@@ -42,7 +42,6 @@ SECOND_PERSON = frozenset(
 NEAR = 5
 BEGINNINGS = range(3, 7)
 LEAST_SIGNIFICANCE = 15.0
-MOST_TERMS = 20_000
 REMEMBERED = 500_000
 
 
@@ -106,6 +105,15 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"term": pa.array(keys[0], pa.string()), "toxic": pa.array(keys[1], pa.int32()), "half": pa.array(keys[2], pa.int32()), "n": pa.array(counts.values(), pa.int64())})
 
 
+def _stands_out(toxic: str, clean: str, sizes: tuple[int, int]) -> Column:
+    """The test of ``_lexicon`` for counts in two columns."""
+    share = sizes[0] / max(1, sum(sizes))
+    t, c = F.col(toxic), F.col(clean)
+    both = F.greatest(t + c, F.lit(1))
+    gain = t * F.log(F.greatest(t, F.lit(1)) / both / max(share, 1e-9)) + c * F.log(F.greatest(c, F.lit(1)) / both / max(1 - share, 1e-9))
+    return (t > share * both) & (2 * gain >= LEAST_SIGNIFICANCE)
+
+
 def _lexicon(rows: list, sizes: tuple[int, int]) -> dict[str, float]:
     """Terms whose share of toxic texts is higher beyond chance, by a likelihood-ratio test."""
     toxic, clean = sizes
@@ -162,10 +170,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, documents_per_label: int
     counted = sample.select("text", "toxic", "half").mapInArrow(_count_terms, "term string, toxic int, half int, n long")
     own = lambda toxic, half: F.sum(F.when((F.col("toxic") == toxic) & (F.col("half") == half), F.col("n")).otherwise(0))
     table = counted.groupBy("term").agg(own(1, 0).alias("t0"), own(0, 0).alias("c0"), own(1, 1).alias("t1"), own(0, 1).alias("c1"))
-    ranked = table.where((F.col("t0") + F.col("t1") >= 3) & (F.col("t0") + F.col("t1") > (F.col("c0") + F.col("c1")) / 10)).orderBy(F.desc(F.expr("t0 + t1 - c0 - c1")), "term").limit(MOST_TERMS)
-    rows = [tuple(r) for r in ranked.where("term != ''").collect()]
     sizes = {(r["toxic"], r["half"]): (r["n"], r["w"]) for r in sample.groupBy("toxic", "half").agg(F.count("*").alias("n"), F.sum("weight").alias("w")).collect()}
     n = lambda toxic, *halves: sum(sizes.get((toxic, h), (0, 0))[0] for h in halves)
+    # The sample is bounded, and so are the terms that stand out in it or in a half.
+    table = table.withColumn("t", F.expr("t0 + t1")).withColumn("c", F.expr("c0 + c1")).where("term != '' and t >= 3 and t > c / 10")
+    known = table.where(_stands_out("t", "c", (n(1, 0, 1), n(0, 0, 1))) | _stands_out("t0", "c0", (n(1, 0), n(0, 0))) | _stands_out("t1", "c1", (n(1, 1), n(0, 1))))
+    rows = [tuple(r) for r in known.select("term", "t0", "c0", "t1", "c1").collect()]
     weight = [sum(sizes.get((t, h), (0, 0))[1] for h in (0, 1)) for t in (0, 1)]
     prior = weight[1] / max(1.0, sum(weight))
     lexicon = _lexicon([(w, t0 + t1, c0 + c1) for w, t0, c0, t1, c1 in rows], (n(1, 0, 1), n(0, 0, 1)))

@@ -3,9 +3,11 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from lexicount.llm.licenses import CATALOG, SENTENCES, find_document_licenses, licenses_in
 from lexicount.llm.line_quality import LineRules, judge_documents, measure
-from lexicount.llm.mixing import mix_documents, mixing_plan, repeat_documents, with_copies
+from lexicount.llm.mixing import inclusion, mix_documents, mixing_plan, repeat_documents, with_copies
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -64,10 +66,21 @@ def test_short_notices_and_numbered_lists():
         SENTENCES["mpl-grant"]: "MPL-2.0",
     }
     assert {n: [x[0] for x in licenses_in(f"Some text. {n} More text.")] for n in notices} == {n: [spdx] for n, spdx in notices.items()}
-    grant, *entries = (SENTENCES[f"bsd-{x}"] for x in ("grant", "source", "binary", "names"))
+    grant, *entries = (SENTENCES[f"bsd-{x}"].replace("...", "the copyright holder") for x in ("grant", "source", "binary", "names"))
     for mark in ("{}. ", "{}) ", "({}) ", "* "):
         text = "\n".join([grant, *(mark.format(i) + x for i, x in enumerate(entries, 1))])
         assert [x[0] for x in licenses_in(text)] == ["BSD-3-Clause"]
+    names = SENTENCES["bsd-names"].replace("...", "{}")
+    for owner in ("the copyright holder", "Google Inc.", "the University of California, Berkeley"):
+        assert [x[0] for x in licenses_in("\n\n".join([grant, *entries[:2], names.format(owner)]))] == ["BSD-3-Clause"]
+    author = SENTENCES["bsd-author"].replace("...", "Jane Roe")
+    assert [x[0] for x in licenses_in("\n\n".join([grant, *entries[:2], author]))] == ["BSD-3-Clause"]
+    advertising = SENTENCES["bsd-advertising"].replace("...", "This product includes software developed by the Harbour Office.")
+    assert [x[0] for x in licenses_in("\n\n".join([grant, *entries[:2], advertising, names.format("it")]))] == ["BSD-4-Clause"]
+    old_isc = SENTENCES["isc-grant"].replace("and/or", "and")
+    assert [x[0] for x in licenses_in(old_isc)] == ["ISC"]
+    zlib = f"This software is provided 'as-is', without any express or implied warranty.\n\n{SENTENCES['zlib-grant']}\n\n1. {SENTENCES['zlib-origin']}"
+    assert [x[0] for x in licenses_in(zlib)] == ["Zlib"]
     assert licenses_in("Released under the water. Licensed under the Harbour License.") == []
     more = CATALOG.extended(names={"LicenseRef-Harbour": ("Harbour License",)})
     assert [x[0] for x in licenses_in("Licensed under the Harbour License.", more)] == ["LicenseRef-Harbour"]
@@ -104,6 +117,19 @@ def test_mix_reaches_its_targets(spark, root, documents):
     assert all(copies[r.doc_id] * r.size == r.taken for r in rows)
 
 
+def test_documents_are_taken_as_often_as_their_probability_says(spark):
+    rows = [(i, f"src{i % 3}", (20, 20, 20, 500, 4000)[i // 3 % 5]) for i in range(60_000)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    plan = mixing_plan(sized)
+    own = with_copies(sized, plan).join(plan.select("source", "whole", "share", "lean"), "source").withColumn("p", inclusion())
+    groups = own.groupBy("source", "size").agg(F.avg("p").alias("p"), F.avg(F.col("copies") - F.col("whole")).alias("taken"), F.count("*").alias("n")).collect()
+    assert len({round(g.p, 3) for g in groups if g.source == "src0"}) == 3
+    for g in groups:
+        assert abs(g.taken - g.p) <= 4 * (g.p * (1 - g.p) / g.n) ** 0.5 + 0.005
+    for r in own.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target")).collect():
+        assert abs(r.taken - r.target) <= 20
+
+
 def test_a_long_document_does_not_end_the_mix(spark):
     rows = [(100 * s + i, f"src{s:02}", 500 if i == 0 else 10) for s in range(12) for i in range(60)]
     sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
