@@ -94,11 +94,10 @@ def word_cooccurrence_in_lines(spark: SparkSession, root: str, k: int = 100) ->
         frequent = line_freq.where(F.col("lf") >= cut).select("word")
         n_frequent = frequent.count()
         hot = occ.join(F.broadcast(frequent), "word", "left_semi")
-        a, b = hot.alias("a"), hot.alias("b")
-        pairs = a.join(b, (F.col("a.line_id") == F.col("b.line_id")) & (F.col("a.word") < F.col("b.word")))
-        pair_counts = pairs.groupBy(
-            F.col("a.word").alias("word_a"), F.col("b.word").alias("word_b")
-        ).agg(F.count(F.lit(1)).alias("lines"))
+        # All pairs of a line are made within its row, from its frequent words alone.
+        lines = hot.groupBy("line_id").agg(F.array_sort(F.collect_list("word")).alias("own"))
+        later = F.transform("own", lambda w, i: F.transform(F.slice("own", i + 2, F.size("own")), lambda v: F.struct(w.alias("word_a"), v.alias("word_b"))))
+        pair_counts = lines.select(F.inline(F.flatten(later))).groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("lines"))
         ranked = top_k(pair_counts, [], k, [F.desc("lines"), F.asc("word_a"), F.asc("word_b")])
         ranked = cut_lineage(ranked)
         kth = ranked.agg(F.count(F.lit(1)).alias("n"), F.min("lines").alias("m")).first()

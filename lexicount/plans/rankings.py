@@ -16,6 +16,7 @@ from lexicount.operators.frequency import count_tokens, count_words, sum_counts
 from lexicount.operators.ranking import number_rows, top_k
 from lexicount.operators.words import kept_words
 from lexicount.plans.common import DEFAULT_K, cleaning, counts, stored_counts, words
+from lexicount.sinks.tables import store
 from lexicount.sources.tables import read_doc_catalog, read_lines
 
 
@@ -210,7 +211,7 @@ def catalog_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def document_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per document: files, lines, null and blank lines, characters, kept words."""
-    lines = read_lines(spark, root, "line")
+    lines = store(read_lines(spark, root, "line"), "distinct_lines")
     line_stats = lines.groupBy("doc").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("line").isNull()).alias("null_lines"),
@@ -221,7 +222,7 @@ def document_profile(spark: SparkSession, root: str) -> DataFrame:
         lines.select("doc", "file_path").distinct().groupBy("doc")
         .agg(F.count(F.lit(1)).alias("files"))
     )
-    c = counts(spark, root).groupBy("doc").agg(
+    c = count_words(kept_words(lines, ["doc"], cleaning(spark, root)), ["doc"]).groupBy("doc").agg(
         F.sum("cnt").cast("long").alias("kept_tokens"), F.count(F.lit(1)).alias("distinct_words")
     )
     out = line_stats.join(files, "doc").join(c, "doc", "left")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.functions.text import fold_case, scrub, strip_digits
+from lexicount.functions.text import doc_name, fold_case, scrub, strip_digits
 from lexicount.operators.words import (
     Cleaning,
     filter_length,
@@ -19,7 +19,7 @@ from lexicount.operators.words import (
     stop_list,
 )
 from lexicount.plans.common import cleaning
-from lexicount.sources.tables import read_lines, read_skip_patterns
+from lexicount.sources.tables import read_lines, read_skip_patterns, read_text_lines
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +99,7 @@ def token_filter_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count_if("_short").alias("short"),
         F.count_if(~F.col("_short") & F.col("_stop").isNotNull()).alias("stopped"),
     )
-    docs = _lines(spark, root).select("doc").distinct()
+    docs = read_text_lines(spark, root).select(doc_name("file_path").alias("doc")).distinct()  # reads no text
     out = docs.join(per_doc, "doc", "left").select(
         "doc",
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("tokens", "short", "stopped")],
