@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lexicount.llm import fingerprints, huffman_tokens, languages, licenses, line_quality, mixing, packing, perplexity, simhash, toxicity
+from lexicount.llm import fingerprints, huffman_tokens, languages, licenses, line_quality, mixing, packing, perplexity, secret_scan, simhash, toxicity
 
 QUERIES = [
     languages.identify_documents,
@@ -17,6 +17,7 @@ QUERIES = [
     packing.pack_documents,
     simhash.group_documents,
     toxicity.score_documents,
+    secret_scan.find_document_secrets,
 ]
 
 
