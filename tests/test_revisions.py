@@ -4,7 +4,7 @@ import os
 import random
 from collections import Counter
 
-from lexicount.operators.set_similarity import similar_sets
+from lexicount.operators.set_similarity import close_pairs, similar_sets
 from lexicount.plans.common import counts
 from lexicount.plans.revisions import (
     apply_delivery,
@@ -49,6 +49,16 @@ def test_all_similar_pairs_are_found(spark):
         assert set(map(tuple, found.collect())) == expected and len(expected) > 10
 
 
+def test_unlike_documents_are_ruled_out_without_comparing_their_words(spark):
+    """Documents that draw from one small vocabulary share even their rarest words."""
+    rng = random.Random(4)
+    docs = {f"d{i:03}": {f"w{w}": 1 for w in rng.sample(range(1000), rng.randrange(200, 260))} for i in range(120)}
+    docs["edited"] = dict(list(docs["d007"].items())[:-5])
+    vocabulary = table(spark, docs).select("doc", "word")
+    pairs = {(r.left, r.right) for r in close_pairs(vocabulary, vocabulary, 0.8).collect()}
+    assert pairs == {(d, d) for d in docs} | {("edited", "d007"), ("d007", "edited")}
+
+
 def test_originals_and_changed_words(spark):
     old, new = corpus(2)
     expected = {}
