@@ -7,6 +7,7 @@ from collections import Counter
 from lexicount.operators.set_similarity import close_pairs, similar_sets
 from lexicount.plans.common import counts
 from lexicount.plans.revisions import (
+    SAME_DOCUMENT,
     apply_delivery,
     apply_revised_delivery,
     find_originals,
@@ -57,6 +58,9 @@ def test_unlike_documents_are_ruled_out_without_comparing_their_words(spark):
     vocabulary = table(spark, docs).select("doc", "word")
     pairs = {(r.left, r.right) for r in close_pairs(vocabulary, vocabulary, 0.8).collect()}
     assert pairs == {(d, d) for d in docs} | {("edited", "d007"), ("d007", "edited")}
+    delivery = vocabulary.where("doc in ('edited', 'd001')")
+    pairs = {(r.left, r.right) for r in close_pairs(delivery, vocabulary.where("doc not in ('edited', 'd001')"), SAME_DOCUMENT).collect()}
+    assert pairs == {("edited", "d007")}
 
 
 def test_originals_and_changed_words(spark):
