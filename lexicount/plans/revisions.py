@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.operators.set_similarity import equal_sets, similar_sets
-from lexicount.plans.common import stored_counts
+from lexicount.plans.common import counts, stored_counts
 from lexicount.session import fresh_folder
 from lexicount.sinks.tables import store
 from lexicount.sinks.versions import last_version, new_version
@@ -88,7 +88,7 @@ def apply_revised_delivery(spark: SparkSession, root: str, path: str | None = No
     The table is kept at ``path``, by default in a new shared folder.
     """
     path = path or fresh_folder(spark, "count_store")
-    stored_counts(spark, root).write.parquet(new_version(spark, path))
+    counts(spark, root).write.parquet(new_version(spark, path))
     before = spark.read.parquet(last_version(spark, path))
     update_count_store(spark, stored_counts(spark, root, REVISED), path)
     after = spark.read.parquet(last_version(spark, path))
