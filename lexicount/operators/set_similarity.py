@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexicount.operators.joins import small_side
 from lexicount.sinks.tables import store
 
 # Guards the limits against rounding, as in 0.7 * 30.
@@ -43,9 +44,9 @@ def _parity_bits(words: DataFrame, step: float) -> DataFrame:
     """
     sizes = words.groupBy("doc").agg(F.count(F.lit(1)).alias("size")).withColumn("level", F.floor(F.log("size") / step).cast("int"))
     width = F.pow(F.lit(2), F.ceil(F.log2(F.exp((F.col("level") + 1) * step) / 32)))
-    sizes = sizes.withColumn("width", F.greatest(F.lit(1), F.least(F.lit(WIDEST), width)).cast("int"))
+    sizes = store(sizes.withColumn("width", F.greatest(F.lit(1), F.least(F.lit(WIDEST), width)).cast("int")), "sizes")
     place = F.pmod(F.xxhash64("word"), F.col("width") * 64).cast("int")
-    flips = words.join(sizes, "doc").select(*sizes.columns, place.alias("place"))
+    flips = words.join(small_side(sizes), "doc").select(*sizes.columns, place.alias("place"))
     numbers = flips.groupBy(*sizes.columns, F.expr("place div 64").cast("int").alias("at")).agg(F.bit_xor(F.expr("shiftleft(1L, place % 64)")).alias("number"))
     return numbers.groupBy(*sizes.columns).agg(F.collect_list(F.struct("at", "number")).alias("bits"))
 
@@ -102,10 +103,12 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     """(left, right, jaccard): every pair of documents of two (doc, word) tables whose sets reach ``threshold``.
 
     Neither table may repeat a word within a document. Give one document for
-    each set (``equal_sets``) where copies are common.
+    each set (``equal_sets``) where copies are common. Only the words of
+    documents in a close pair are moved.
     """
     pairs = store(close_pairs(left, right, threshold), "close_pairs")
-    shared = pairs.join(left.select(F.col("doc").alias("left"), "word"), "left").join(right.select(F.col("doc").alias("right"), "word"), ["right", "word"])
+    others = right.select(F.col("doc").alias("right"), "word").join(small_side(pairs.select("right").distinct()), "right", "left_semi")
+    shared = left.select(F.col("doc").alias("left"), "word").join(small_side(pairs), "left").join(others, ["right", "word"])
     shared = shared.groupBy("left", "right", "n", "m").agg(F.count(F.lit(1)).alias("both"))
     jaccard = F.col("both") / (F.col("n") + F.col("m") - F.col("both"))
     return shared.select("left", "right", jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold)

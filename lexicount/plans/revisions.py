@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexicount.operators.joins import small_side
 from lexicount.operators.set_similarity import equal_sets, similar_sets
 from lexicount.plans.common import counts, stored_counts
 from lexicount.session import fresh_folder
@@ -27,7 +28,7 @@ def similar_documents(new: DataFrame, old: DataFrame, threshold: float = SAME_DO
     vocabulary, the first by name; members (doc, first) lead to it.
     """
     groups = [store(equal_sets(c.select("doc", "word")), "vocabularies") for c in (new, old)]
-    firsts = [c.select("doc", "word").join(g.where("doc = first"), "doc", "left_semi") for c, g in zip((new, old), groups, strict=True)]
+    firsts = [c.select("doc", "word").join(small_side(g.where("doc = first").select("doc")), "doc", "left_semi") for c, g in zip((new, old), groups, strict=True)]
     return similar_sets(*firsts, threshold), *groups
 
 
@@ -42,7 +43,7 @@ def find_originals(new: DataFrame, old: DataFrame, threshold: float = SAME_DOCUM
 
 def word_changes(new: DataFrame, old: DataFrame, originals: DataFrame) -> DataFrame:
     """(revised_doc, original, word, old_cnt, new_cnt) of every word whose count differs; 0 where it is missing."""
-    pairs = originals.select("revised_doc", "original")
+    pairs = small_side(originals.select("revised_doc", "original"))
     before = old.withColumnRenamed("doc", "original").join(pairs, "original").select("revised_doc", "original", "word", F.col("cnt").alias("old_cnt"), F.lit(0).alias("new_cnt"))
     after = new.withColumnRenamed("doc", "revised_doc").join(pairs, "revised_doc").select("revised_doc", "original", "word", F.lit(0).alias("old_cnt"), F.col("cnt").alias("new_cnt"))
     both = before.unionByName(after).groupBy("revised_doc", "original", "word").agg(F.sum("old_cnt").alias("old_cnt"), F.sum("new_cnt").alias("new_cnt"))
@@ -72,7 +73,7 @@ def apply_delivery(new: DataFrame, old: DataFrame) -> DataFrame:
     """The count table after a delivery: new documents replace those of the same name and those they revise."""
     links, _, members = similar_documents(new, old)
     revised = members.join(links, F.col("first") == F.col("right"), "left_semi").select("doc")
-    outdated = revised.unionByName(new.select("doc")).distinct()
+    outdated = small_side(store(revised.unionByName(new.select("doc")).distinct(), "outdated"))
     columns = ["doc", "word", "cnt"]
     return old.join(outdated, "doc", "left_anti").select(*columns).unionByName(new.select(*columns))
 

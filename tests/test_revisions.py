@@ -110,3 +110,16 @@ def test_jobs_on_delivered_lines(spark, data_dir):
     numbers = [total(old), total(kept | new), held(old), held(kept | new)]
     rows = apply_revised_delivery(spark, root).collect()
     assert {r[0]: tuple(r[1:]) for r in rows} == {w: tuple(n[w] for n in numbers) for w in numbers[0].keys() | numbers[1].keys()}
+
+
+def test_only_documents_of_a_pair_are_moved_to_compare_words(spark):
+    """The corpus is joined where it lies, also when Spark doesn't know that the pairs are few."""
+    old, new = corpus(2)
+    pairs = spark.createDataFrame([("new01", "old01")], "revised_doc string, original string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = word_changes(table(spark, new), table(spark, old), pairs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
