@@ -121,3 +121,16 @@ def test_incremental_top_k_equals_full_ranking(spark):
     full = spark.createDataFrame([(d, w, c) for (d, w), c in totals.items()], "doc string, word string, cnt long")
     expected = top_k(full, ["doc"], 4).select("doc", "rank", "word", "cnt")
     assert sorted(ranked.collect()) == sorted(expected.collect())
+
+
+def _state_of(query):
+    """The job's state operators, as its batches reported them."""
+    jobs.run(query)
+    return [p["stateOperators"] for p in query.recentProgress if p["stateOperators"]][-1]
+
+
+def test_document_counts_keep_only_line_ids_in_state(spark, scratch):
+    how = Cleaning((r"[\p{Punct}]",), stops(spark))
+    _stage(spark, f"{scratch}/src", BATCHES, 0)
+    state = _state_of(jobs.start_document_counts(_stream(spark, f"{scratch}/src"), how, StreamTarget(f"{scratch}/out", f"{scratch}/ckpt")))
+    assert [s["numRowsTotal"] for s in state] == [6]
