@@ -56,19 +56,20 @@ def keyword_in_context(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_runs(occurrences: DataFrame, length: int = RUN, chunk: int = CHUNK_ROWS) -> DataFrame:
-    """Every run of ``length`` kept words in a row, as two hashes.
+    """Every run of ``length`` kept words in a row, as two hashes of the words' own.
 
     ``occurrences`` has file_path, line_no, line_id, pos and word. Rows:
     file_path, at (place of the first word in the file, from 1), run, check (the
     hashes), first_line_no and last_line_no.
     """
-    lines = occurrences.groupBy("file_path", "line_no", "line_id").agg(F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("found"))
-    lines = lines.select("file_path", "line_no", "line_id", F.transform("found", lambda w: F.struct(w["word"].alias("word"), F.col("line_no").alias("line_no"))).alias("words"))
-    lines = lines.withColumn("first", F.slice("words", 1, length - 1))
+    word = F.xxhash64("word").alias("word")
+    lines = occurrences.groupBy("file_path", "line_no", "line_id").agg(F.array_sort(F.collect_list(F.struct("pos", word))).alias("found"))
+    lines = lines.select("file_path", "line_no", "line_id", F.col("found.word").alias("words"))
     dealt, window = in_chunks(lines, ["file_path"], ["line_no", "line_id"], length - 1, chunk)
-    around = dealt.withColumn("behind", nearby("first", window, 1, length - 1))
+    dealt = dealt.withColumn("first", F.slice("words", 1, length - 1)).withColumn("numbers", F.transform("first", lambda _: F.col("line_no")))
+    around = dealt.withColumn("behind", nearby("first", window, 1, length - 1)).withColumn("numbers", nearby("numbers", window, 1, length - 1))
     around = around.withColumn("inside", F.sum(F.when(F.col("_own"), F.size("words")).otherwise(0)).over(window.rowsBetween(Window.unboundedPreceding, -1)))
-    around = around.where("_own").drop("first", "line_no", "line_id")
+    around = around.where("_own").drop("first", "line_id")
     sizes = around.groupBy("file_path", "_chunk").agg(F.sum(F.size("words")).alias("size"))
     earlier = Window.partitionBy("file_path").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("file_path", "_chunk", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
@@ -76,11 +77,12 @@ def word_runs(occurrences: DataFrame, length: int = RUN, chunk: int = CHUNK_ROWS
 
     def describe(_: Column, i: Column) -> Column:
         own = F.slice("all", i + 1, length)
-        text = F.transform(own, lambda w: w["word"])
+        beyond = i + length - F.size("words")
+        last_line_no = F.when(beyond <= 0, F.col("line_no")).otherwise(F.get("numbers", beyond - 1))
         at = F.col("start") + F.coalesce("inside", F.lit(0)) + i + 1
         return F.struct(
-            at.alias("at"), F.size(own).alias("size"), F.xxhash64(text).alias("run"), F.xxhash64(F.lit(1), text).alias("check"),
-            own[0]["line_no"].alias("first_line_no"), F.element_at(own, -1)["line_no"].alias("last_line_no"),
+            at.alias("at"), F.size(own).alias("size"), F.xxhash64(own).alias("run"), F.xxhash64(F.lit(1), own).alias("check"),
+            F.col("line_no").alias("first_line_no"), last_line_no.alias("last_line_no"),
         )
 
     runs = around.select("file_path", F.inline(F.transform("words", describe)))
@@ -94,8 +96,8 @@ def reused_passages(new: DataFrame, old: DataFrame, length: int = RUN) -> DataFr
     (the old file with most of its runs). Passages with the same words are
     looked up once, however many files have them.
     """
-    sources = old.select("run", "check", F.col("file_path").alias("source")).distinct()
-    sources = store(sources.join(new.select("run", "check").distinct(), ["run", "check"], "left_semi"), "run_sources")
+    sources = old.select("run", "check", F.col("file_path").alias("source"))
+    sources = store(sources.join(small_side(new.select("run", "check").distinct()), ["run", "check"], "left_semi").distinct(), "run_sources")
     reused = new.join(sources.select("run", "check").distinct(), ["run", "check"], "left_semi")
     along = Window.partitionBy("file_path").orderBy("at")
     begins = F.when(F.col("at") - F.lag("at").over(along) <= length, None).otherwise(F.col("at"))

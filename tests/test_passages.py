@@ -5,6 +5,7 @@ from collections import Counter
 
 from helpers import stops
 from lexicount.operators.words import Cleaning
+from lexicount.plans import passages
 from lexicount.plans.passages import concordance, reused_passages, word_runs
 
 
@@ -76,3 +77,14 @@ def test_reused_passages_match_a_plain_search(spark):
         found = reused_passages(runs(new, length, chunk), runs(old, length, chunk), length)
         expected = set(plain_passages(in_order(new), in_order(old), length))
         assert set(map(tuple, found.collect())) == expected and len(expected) > 10
+
+
+def test_files_are_sorted_without_their_text(spark, monkeypatch):
+    """Runs of words need only the words' hashes; the text would be moved and stored several times."""
+    sorted_rows = []
+    deal = passages.in_chunks
+    monkeypatch.setattr(passages, "in_chunks", lambda rows, *args: sorted_rows.append(dict(rows.dtypes)) or deal(rows, *args))
+    words = spark.createDataFrame([("/c/a.txt", i // 3, i // 3, i % 3, f"w{i}") for i in range(10)], "file_path string, line_no long, line_id long, pos int, word string")
+    runs = sorted(word_runs(words).collect(), key=lambda r: r["at"])
+    assert [(r["at"], r.first_line_no, r.last_line_no) for r in runs] == [(1, 0, 2), (2, 0, 2), (3, 0, 3)]
+    assert sorted_rows[0] == {"file_path": "string", "line_no": "bigint", "line_id": "bigint", "words": "array<bigint>"}
