@@ -36,3 +36,11 @@ def test_first_occurrences(spark, corpus):
             first, held, cnt = expected.get((f"{i % 3}.txt", w), (i, 0, 0))
             expected[f"{i % 3}.txt", w] = (first, held + 1, cnt + n)
     assert found == expected
+
+
+def test_related_words(spark, corpus):
+    root, lines = corpus
+    near = Counter((w, line[j]) for line in lines for i, w in enumerate(line) for j in range(max(0, i - 2), min(len(line), i + 3)) if j != i)
+    counted = contexts.neighbour_counts(words(spark, root, ["line_id"], with_pos=True))
+    assert {(r.word, r.other): r.n for r in counted.collect()} == near
+    assert contexts.related_words(spark, root).count() > 0
