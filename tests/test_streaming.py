@@ -134,3 +134,20 @@ def test_document_counts_keep_only_line_ids_in_state(spark, scratch):
     _stage(spark, f"{scratch}/src", BATCHES, 0)
     state = _state_of(jobs.start_document_counts(_stream(spark, f"{scratch}/src"), how, StreamTarget(f"{scratch}/out", f"{scratch}/ckpt")))
     assert [s["numRowsTotal"] for s in state] == [6]
+
+
+def _uses_disk(spark, start, scratch):
+    """Whether a ranking job keeps its state in RocksDB in a session that doesn't ask for it."""
+    how = Cleaning((), stops(spark))
+    _stage(spark, f"{scratch}/src", BATCHES[:1], 0)
+    before = spark.conf.get(jobs.STATE_STORE)
+    spark.conf.set(jobs.STATE_STORE, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        state = _state_of(start(_stream(spark, f"{scratch}/src"), how, StreamTarget(f"{scratch}/out", f"{scratch}/ckpt")))
+    finally:
+        spark.conf.set(jobs.STATE_STORE, before)
+    return all(any(m.startswith("rocksdb") for m in s["customMetrics"]) for s in state)
+
+
+def test_document_rankings_keep_their_state_on_disk(spark, scratch):
+    assert _uses_disk(spark, jobs.start_top_words_per_document, scratch)
