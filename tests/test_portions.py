@@ -44,3 +44,10 @@ def test_related_words(spark, corpus):
     counted = contexts.neighbour_counts(words(spark, root, ["line_id"], with_pos=True))
     assert {(r.word, r.other): r.n for r in counted.collect()} == near
     assert contexts.related_words(spark, root).count() > 0
+
+
+def test_words_that_share_lines(spark, corpus):
+    root, lines = corpus
+    shared = Counter(pair for line in lines for pair in combinations(sorted(set(line)), 2))
+    expected = sorted((-n, *pair) for pair, n in shared.items())[:100]
+    assert [(-r.lines, r.word_a, r.word_b) for r in analytics.word_cooccurrence_in_lines(spark, root).orderBy("rank").collect()] == expected
