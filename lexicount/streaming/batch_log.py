@@ -20,8 +20,10 @@ class BatchLog:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.parquet(f"{self.path}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
+    def write(self, df: DataFrame, batch_id: int, part: str | None = None) -> None:
+        """Write a batch's rows, with ``part`` in a folder for each value of that column."""
+        writer = df.withColumn("part", F.col(part)).write.partitionBy("part") if part else df.write
+        writer.parquet(f"{self.path}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
 
     def _complete_attempts(self, spark: SparkSession) -> list[str]:
         jvm = spark._jvm
@@ -58,6 +60,22 @@ class BatchLog:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(paths[-1])
 
+    def parts_before(
+        self, spark: SparkSession, schema: T.StructType, batch_id: int | None = None, parts: list[str] | None = None
+    ) -> DataFrame:
+        """The rows of each part (``parts``, or all) from the last complete batch before ``batch_id`` that wrote it."""
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        last = {}
+        for attempt in self._complete_attempts(spark):
+            if batch_id is None or _batch_of(attempt) < batch_id:
+                folder = hadoop.Path(attempt)
+                for found in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder):
+                    name = found.getPath().getName()
+                    if name.startswith("part="):
+                        last[name.removeprefix("part=")] = found.getPath().toString()
+        paths = [path for part, path in last.items() if parts is None or part in parts]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """All batches' rows with a ``batch_id`` column."""
         paths = self._complete_attempts(spark)

@@ -151,3 +151,14 @@ def _uses_disk(spark, start, scratch):
 
 def test_document_rankings_keep_their_state_on_disk(spark, scratch):
     assert _uses_disk(spark, jobs.start_top_words_per_document, scratch)
+
+
+def test_a_batch_writes_only_the_days_it_has_lines_of(spark, scratch):
+    how = Cleaning((), stops(spark))
+    target = StreamTarget(f"{scratch}/out", f"{scratch}/ckpt")
+    for i, rows in enumerate([[_row(1, "/c/a.txt", "river", 1, 1.1)], [_row(2, "/c/a.txt", "river", 25, 25.1)]]):
+        _stage(spark, f"{scratch}/src", [rows], i)
+        jobs.run(jobs.start_daily_counts(_stream(spark, f"{scratch}/src"), how, target))
+    days = [{d for _, folders, _ in os.walk(f"{scratch}/out/{batch}") for d in folders if d.startswith("part=")} for batch in sorted(os.listdir(f"{scratch}/out"))]
+    assert days == [{"part=2026-03-01"}, {"part=2026-03-02"}]
+    assert {(r.day.day, r.cnt) for r in jobs.daily_counts(spark, target).collect()} == {(1, 1), (2, 1)}
