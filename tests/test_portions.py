@@ -51,3 +51,10 @@ def test_words_that_share_lines(spark, corpus):
     shared = Counter(pair for line in lines for pair in combinations(sorted(set(line)), 2))
     expected = sorted((-n, *pair) for pair, n in shared.items())[:100]
     assert [(-r.lines, r.word_a, r.word_b) for r in analytics.word_cooccurrence_in_lines(spark, root).orderBy("rank").collect()] == expected
+
+
+def test_pairs_of_consecutive_words(spark, corpus):
+    root, lines = corpus
+    pairs = Counter(pair for line in lines for pair in zip(line, line[1:]))
+    expected = sorted((-n, *pair) for pair, n in pairs.items())[:100]
+    assert [(-r.cnt, r.first, r.second) for r in analytics.top_bigrams_corpus(spark, root).orderBy("rank").collect()] == expected
