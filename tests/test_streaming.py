@@ -162,3 +162,7 @@ def test_a_batch_writes_only_the_days_it_has_lines_of(spark, scratch):
     days = [{d for _, folders, _ in os.walk(f"{scratch}/out/{batch}") for d in folders if d.startswith("part=")} for batch in sorted(os.listdir(f"{scratch}/out"))]
     assert days == [{"part=2026-03-01"}, {"part=2026-03-02"}]
     assert {(r.day.day, r.cnt) for r in jobs.daily_counts(spark, target).collect()} == {(1, 1), (2, 1)}
+
+
+def test_corpus_ranking_keeps_its_state_on_disk(spark, scratch):
+    assert _uses_disk(spark, jobs.start_corpus_top_words, scratch)
