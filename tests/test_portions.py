@@ -58,3 +58,9 @@ def test_pairs_of_consecutive_words(spark, corpus):
     pairs = Counter(pair for line in lines for pair in zip(line, line[1:]))
     expected = sorted((-n, *pair) for pair, n in pairs.items())[:100]
     assert [(-r.cnt, r.first, r.second) for r in analytics.top_bigrams_corpus(spark, root).orderBy("rank").collect()] == expected
+
+
+def test_portions_stay_small(spark):
+    portions = spark.sparkContext.defaultParallelism + 1
+    lines = spark.range(portions * 100_000).withColumnRenamed("id", "line_id")
+    assert tables.in_portions(lines).rdd.getNumPartitions() == portions
