@@ -73,6 +73,17 @@ def approx_vocabulary_size_per_document(spark: SparkSession, root: str) -> DataF
     return sketches.select("doc", F.theta_sketch_estimate("sketch").cast("long").alias("approx_distinct_words"))
 
 
+def pairs_in_lines(words: DataFrame, tasks: int) -> DataFrame:
+    """(word_a, word_b): every two words of a line, made within its row. ``words`` has each word of a line once.
+
+    The work is dealt to ``tasks`` tasks: a few words a line are small to move,
+    but not their pairs, so Spark would give a task too many lines.
+    """
+    lines = words.repartition(tasks, "line_id").groupBy("line_id").agg(F.array_sort(F.collect_list("word")).alias("own"))
+    later = F.transform("own", lambda w, i: F.transform(F.slice("own", i + 2, F.size("own")), lambda v: F.struct(w.alias("word_a"), v.alias("word_b"))))
+    return lines.select(F.inline(F.flatten(later)))
+
+
 def word_cooccurrence_in_lines(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The k pairs of kept words that share the most lines, exactly.
 
@@ -94,10 +105,7 @@ def word_cooccurrence_in_lines(spark: SparkSession, root: str, k: int = 100) ->
         frequent = line_freq.where(F.col("lf") >= cut).select("word")
         n_frequent = frequent.count()
         hot = occ.join(F.broadcast(frequent), "word", "left_semi")
-        # All pairs of a line are made within its row, from its frequent words alone.
-        lines = hot.groupBy("line_id").agg(F.array_sort(F.collect_list("word")).alias("own"))
-        later = F.transform("own", lambda w, i: F.transform(F.slice("own", i + 2, F.size("own")), lambda v: F.struct(w.alias("word_a"), v.alias("word_b"))))
-        pair_counts = lines.select(F.inline(F.flatten(later))).groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("lines"))
+        pair_counts = pairs_in_lines(hot, occ.rdd.getNumPartitions()).groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("lines"))
         ranked = top_k(pair_counts, [], k, [F.desc("lines"), F.asc("word_a"), F.asc("word_b")])
         ranked = cut_lineage(ranked)
         kth = ranked.agg(F.count(F.lit(1)).alias("n"), F.min("lines").alias("m")).first()

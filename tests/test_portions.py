@@ -64,3 +64,10 @@ def test_portions_stay_small(spark):
     portions = spark.sparkContext.defaultParallelism + 1
     lines = spark.range(portions * 100_000).withColumnRenamed("id", "line_id")
     assert tables.in_portions(lines).rdd.getNumPartitions() == portions
+
+
+def test_pairs_are_made_by_as_many_tasks_as_asked(spark):
+    words = spark.createDataFrame([(i, w) for i in range(50) for w in ("moon", "river", "sea")], "line_id long, word string")
+    pairs = analytics.pairs_in_lines(words, 30)
+    assert pairs.rdd.getNumPartitions() == 30
+    assert Counter(map(tuple, pairs.collect())) == {("moon", "river"): 50, ("moon", "sea"): 50, ("river", "sea"): 50}
