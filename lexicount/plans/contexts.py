@@ -41,6 +41,7 @@ def context_vectors(pairs: DataFrame, frequent: float = FREQUENT, least: int = L
     others = sums.select(F.col("word").alias("other"), F.col("total").alias("other_total"))
     weight = F.log(F.col("n") * everything / F.col("total") / F.col("other_total"))
     known = pairs.join(F.broadcast(often), "word").join(others, "other").select("word", "other", weight.alias("weight")).where("weight > 0")
+    known = known.repartition("word")  # else every task would hold the vectors of all words
     drawn = F.transform(F.array(*map(F.lit, range(PLACES))), lambda i: F.xxhash64("other", i))
     known = known.select("word", "weight", F.explode(drawn).alias("drawn"))
     signed = F.col("weight") * F.when(F.col("drawn") < 0, -1).otherwise(1)

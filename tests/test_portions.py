@@ -1,6 +1,7 @@
 """Large tables are cleaned a portion of lines at a time, with the same results. All lines are made up for these tests."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -71,3 +72,9 @@ def test_pairs_are_made_by_as_many_tasks_as_asked(spark):
     pairs = analytics.pairs_in_lines(words, 30)
     assert pairs.rdd.getNumPartitions() == 30
     assert Counter(map(tuple, pairs.collect())) == {("moon", "river"): 50, ("moon", "sea"): 50, ("river", "sea"): 50}
+
+
+def test_a_task_adds_up_the_vectors_of_its_own_words(spark):
+    pairs = spark.createDataFrame([("moon", "sea", 20), ("sea", "moon", 20)], "word string, other string, n long")
+    plan = contexts.context_vectors(pairs)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(word#\d+, \d+\)", plan) and not re.search(r"hashpartitioning\(word#\d+, \w+#", plan)
