@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import counts_of
-from lexicount.functions.text import clean, distinct_patterns, plan_patterns, scrub, split_tokens, token_plan
+from lexicount.functions.text import clean, distinct_patterns, plan_patterns, scrub, split_tokens, token_plan, tokens
 
 CASES = [
     (["River RIVER river"], {}, {"river": 3}),
@@ -95,3 +95,14 @@ def test_token_plan_on_the_usual_punctuation_list():
 
 def test_token_plan_keeps_regexes_in_place():
     assert token_plan(["-", "a b", "x"]) == [r"[\-]", "a b", "[0123456789x]+"]
+
+
+def test_tokens_split_in_one_pass_equal_patterns_one_by_one(spark):
+    lines = ["ab|bc abc", "xACTySCENEz ACTSCENE", "  a-1b\t«c»  ", "\\d]x^y\u00a0z", "", None, "aaa aaaaa", "12"]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    for patterns in ((), ("ACT", "SCENE"), ("bc|ab",), ("ab", "bc", "-"), ("-", "\\\\", "]", "\\^", "«", "»", "ACT"), (r"\p{Punct}", "aa"), ("a b", "x")):
+        one_by_one = F.col("line")
+        for p in [*patterns, "[0-9]+"]:
+            one_by_one = F.regexp_replace(one_by_one, p, " ")
+        for row in df.select("line", tokens("line", patterns).alias("a"), split_tokens(one_by_one).alias("b")).collect():
+            assert row.a == row.b, (patterns, row.line)

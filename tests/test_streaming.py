@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from helpers import stops
 from lexicount.operators.frequency import count_words
 from lexicount.operators.words import Cleaning, kept_words
@@ -166,3 +168,18 @@ def test_a_batch_writes_only_the_days_it_has_lines_of(spark, scratch):
 
 def test_corpus_ranking_keeps_its_state_on_disk(spark, scratch):
     assert _uses_disk(spark, jobs.start_corpus_top_words, scratch)
+
+
+def test_a_ranking_reads_the_counts_of_a_batch_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(word):
+        read.add(1)
+        return word
+
+    previous = spark.createDataFrame([(1, "moon", 3), (2, "sea", 2)], jobs.CORPUS_RANKED_SCHEMA)
+    updates = spark.createDataFrame([("sea", 4), ("river", 1), ("act", 1)], jobs.WORD_COUNTS_SCHEMA)
+    updates = updates.select(F.udf(seen)("word").alias("word"), "cnt")
+    got = jobs.refresh_top_k(previous, updates, [], 3).collect()
+    assert sorted(map(tuple, got)) == [(1, "sea", 4), (2, "moon", 3), (3, "act", 1)]
+    assert read.value == 3
